@@ -22,12 +22,27 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Iterative jobs run many small queries; keep the listener's memory of
+    # finished ones bounded.
+    "spark.sql.ui.retainedExecutions": "50",
+    "spark.ui.retainedJobs": "200",
+    "spark.ui.retainedStages": "200",
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf) -> SparkSession:
-    """A session with the settings the jobs assume (UTC, AQE, no web UI)."""
-    builder = SparkSession.builder.master(master).appName("fieldcatalog")
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, driver_memory: str = "8g", **conf
+) -> SparkSession:
+    """A session with the settings the jobs assume (UTC, AQE, no web UI).
+
+    ``driver_memory`` only takes effect when this call starts the JVM; in
+    local mode the driver JVM also runs every task.
+    """
+    builder = (
+        SparkSession.builder.master(master)
+        .appName("fieldcatalog")
+        .config("spark.driver.memory", driver_memory)
+    )
     for key, value in {**DEFAULT_CONF, **conf}.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -78,3 +78,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the checkpoint root for one job run."""
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet under a new working folder and read it back.
+
+    Used where a result is read several times: it is computed once, and the
+    lineage is cut so a lost executor does not recompute what came before.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -18,7 +18,10 @@ Order-dependent steps run as bounded prefix scans (see ``operators.scan``):
 
 Stretch statistics are partial aggregates; records are assembled by grouping
 the pieces of each line that fall into record ``seq`` of its stretch, so no
-group is larger than one record, however long a stretch is.
+group is larger than one record, however long a stretch is. The distinct
+lines and the scanned body lines are each written once to the checkpoint
+folder: every later branch re-reads them instead of recomputing the
+deduplication and the scan, and the lineage is cut.
 """
 
 from __future__ import annotations
@@ -30,6 +33,7 @@ from pyspark.sql import functions as F
 
 from fieldcatalog.functions.text import EMAIL_PATTERN
 from fieldcatalog.operators.scan import exclusive_scan
+from fieldcatalog.session import materialize
 
 WIDTH = 56
 DELIMITER = "~"
@@ -48,8 +52,10 @@ def end_marker(value: Column, email_pattern: str = EMAIL_PATTERN) -> Column:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file, line_no); repeated deliveries are copies."""
-    return lines.select("file", "line_no", "value").dropDuplicates(["file", "line_no"])
+    """One row per (file, line_no). Lines delivered twice are exact copies,
+    so a plain ``distinct`` (hash aggregation on the row, combined map-side)
+    removes them."""
+    return lines.select("file", "line_no", "value").distinct()
 
 
 def split_header(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -58,7 +64,7 @@ def split_header(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     The per-file header table has one row per file; Spark broadcasts it when
     its measured size allows, otherwise joins by file with skew splitting.
     """
-    d = distinct_lines(lines)
+    d = materialize(distinct_lines(lines), "export-lines")
     headers = d.groupBy("file").agg(
         F.min("line_no").alias("header_line_no"),
         F.min_by("value", "line_no").alias("header"),
@@ -91,7 +97,7 @@ def annotate_body(body: DataFrame, email_pattern: str = EMAIL_PATTERN) -> DataFr
         "line_no",
         {"stretch": ("_end", "sum"), "tildes_before": ("_t", "sum"), "chars_before": ("_len", "sum")},
     )
-    return scanned.drop("_end", "_len", "_t")
+    return materialize(scanned.drop("_end", "_len", "_t"), "export-body")
 
 
 def stretch_stats(annotated: DataFrame, width: int = WIDTH) -> DataFrame:

@@ -63,7 +63,7 @@ def normalized_names(entries: DataFrame) -> DataFrame:
         entries.select(words.alias("words"))
         .where(F.size("words") > 0)
         .select(F.array_join("words", " ").alias("name"), F.array_sort(F.array_distinct("words")).alias("set"))
-        .dropDuplicates(["name"])
+        .distinct()
     )
 
 

@@ -214,7 +214,8 @@ def reassemble(lines: DataFrame, email_pattern: str = EMAIL_PATTERN) -> DataFram
 
 
 def split_record_fields(stretches: DataFrame) -> DataFrame:
-    """One row per field of every stretch text (1-based ``field_index``)."""
+    """One row per field of every glued stretch text (1-based
+    ``field_index``)."""
     return stretches.select(
         "file",
         "line_no",
@@ -222,6 +223,34 @@ def split_record_fields(stretches: DataFrame) -> DataFrame:
     ).select("file", "line_no", (F.col("pos") + 1).cast("int").alias("field_index"), "value")
 
 
+def stretch_fields(repaired: Repaired) -> DataFrame:
+    """One row per '~' field of every stretch (1-based ``field_index``),
+    without gluing whole stretches: each line's fragments get their field
+    index inside the stretch, and only the fragments of one field (the
+    pieces of a field broken across lines) are grouped together."""
+    lines = repaired.lines.select(
+        "file",
+        "stretch",
+        "first_line_no",
+        "line_no",
+        (F.col("tildes_before") - F.col("tildes0")).alias("base"),
+        F.posexplode(F.split("value", DELIMITER, -1)).alias("j", "fragment"),
+    )
+    return (
+        lines.groupBy("file", "stretch", (F.col("base") + F.col("j") + 1).alias("field_index"))
+        .agg(
+            F.min("first_line_no").alias("line_no"),
+            F.array_sort(F.collect_list(F.struct("line_no", "fragment"))).alias("parts"),
+        )
+        .select(
+            "file",
+            "line_no",
+            F.col("field_index").cast("int").alias("field_index"),
+            F.array_join(F.transform("parts", lambda p: p["fragment"]), "").alias("value"),
+        )
+    )
+
+
 def reject_report(repaired: Repaired, prefix_chars: int = 200) -> DataFrame:
     """Rejected stretches with the first ``prefix_chars`` characters of
     their text. Only lines starting inside the prefix are gathered, so a

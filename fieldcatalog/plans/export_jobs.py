@@ -83,7 +83,7 @@ def reassemble_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_fields_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every '~' field of every stretch, one row per field."""
-    return R.split_record_fields(R.reassemble(export_lines(spark, data_dir)))
+    return R.stretch_fields(R.repair(export_lines(spark, data_dir)))
 
 
 def regroup_fixed_width_job(spark: SparkSession, data_dir: str) -> DataFrame:

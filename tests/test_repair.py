@@ -64,3 +64,30 @@ def test_repeated_lines_and_sparse_numbers(spark):
     df = spark.createDataFrame(rows, "file string, line_no long, value string")
     rep = R.repair(df, width=3)
     assert sorted(tuple(r.fields) for r in rep.records.collect()) == [("1", "a", E), ("2", "b", E)]
+
+
+def test_fields_without_gluing_match_split_of_glued_text(spark, lines):
+    df, _ = lines
+    glued = R.split_record_fields(R.reassemble(df))
+    pieces = R.stretch_fields(R.repair(df))
+    assert sorted(tuple(r) for r in glued.collect()) == sorted(tuple(r) for r in pieces.collect())
+
+
+def test_delimited_part_files_each_start_with_header(spark, tmp_path):
+    import glob
+
+    from pyspark.sql import functions as F
+
+    from fieldcatalog.sources.delimited import write_lines_with_header
+
+    # Made-up lines, including an empty one and one holding '~'.
+    rows = [("a~b",), ("",), ("x~~y",), ("z",)] * 5
+    df = spark.createDataFrame(rows, "value string").repartition(4)
+    out = str(tmp_path / "text")
+    write_lines_with_header(df, "H1~H2", out)
+    files = [f for f in glob.glob(out + "/**/part-*", recursive=True)]
+    assert files
+    for f in files:
+        assert open(f, encoding="utf-8").read().split("\n")[0] == "H1~H2"
+    got = spark.read.text(out).where(F.col("value") != "H1~H2").count()
+    assert got == len(rows)

@@ -51,7 +51,7 @@ def labelled_rows(entries: DataFrame) -> DataFrame:
     )
 
 
-def suffix_pipeline(num_features: int = 1 << 16) -> Pipeline:
+def suffix_pipeline(num_features: int = 1 << 14) -> Pipeline:
     """Hashed word counts into a multinomial logistic regression, which
     learns that the marked first word decides the suffix and the rest of
     the name rarely matters."""
@@ -60,7 +60,7 @@ def suffix_pipeline(num_features: int = 1 << 16) -> Pipeline:
             StringIndexer(inputCol="label", outputCol="label_index", handleInvalid="skip"),
             HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features),
             LogisticRegression(
-                featuresCol="features", labelCol="label_index", maxIter=100, regParam=1e-3,
+                featuresCol="features", labelCol="label_index", maxIter=30, regParam=1e-3,
                 family="multinomial",
             ),
         ]

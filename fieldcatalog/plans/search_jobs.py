@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcatalog.functions.text import fold_ascii, is_email, strip_quote_pair, type_suffix
-from fieldcatalog.operators.catalog import CATALOG_COLUMNS, catalog_rows, project_catalog
+from fieldcatalog.operators.catalog import catalog_rows, project_catalog
 from fieldcatalog.operators.search import (
     keyword_search,
     match_all_groups,

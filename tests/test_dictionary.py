@@ -60,7 +60,6 @@ def test_fold_matches_python_nfd(spark, sf_small):
 
     got = J.entries(spark, sf_small).select("logical_name_of_the_field_spa", "field_description_spa")
     from fieldcatalog.functions.text import fold_ascii
-    from pyspark.sql import functions as F
 
     out = got.select(
         "field_description_spa", fold_ascii("field_description_spa").alias("f")

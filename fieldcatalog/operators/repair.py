@@ -58,11 +58,21 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.select("file", "line_no", "value").distinct()
 
 
+def file_headers(lines: DataFrame) -> DataFrame:
+    """file, header_line_no and header (the value at the lowest line_no) of
+    every file; a partial aggregation, no join."""
+    return distinct_lines(lines).groupBy("file").agg(
+        F.min("line_no").alias("header_line_no"),
+        F.min_by("value", "line_no").alias("header"),
+    )
+
+
 def split_header(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(headers, body): the lowest line of every file and all other lines.
 
     The per-file header table has one row per file; Spark broadcasts it when
     its measured size allows, otherwise joins by file with skew splitting.
+    Record repair avoids this join (see ``annotate_lines``).
     """
     d = materialize(distinct_lines(lines), "export-lines")
     headers = d.groupBy("file").agg(
@@ -81,12 +91,24 @@ def mark_ends(body: DataFrame, email_pattern: str = EMAIL_PATTERN) -> DataFrame:
     return body.withColumn("is_end", end_marker(F.col("value"), email_pattern))
 
 
-def annotate_body(body: DataFrame, email_pattern: str = EMAIL_PATTERN) -> DataFrame:
-    """Body lines with ``is_end``, ``tildes`` and the per-file prefix values
-    ``stretch``, ``tildes_before`` and ``chars_before``."""
+def annotate_lines(
+    lines: DataFrame, email_pattern: str = EMAIL_PATTERN
+) -> tuple[DataFrame, DataFrame]:
+    """(headers, body) where body lines carry ``is_end``, ``tildes`` and the
+    per-file prefix values ``stretch``, ``tildes_before`` and
+    ``chars_before``.
+
+    One scan over all distinct lines of a file also counts the lines before
+    each line, so the header is the line with none before it and no join
+    with a per-file table is needed. The header's own '~', characters and
+    end flag add the same constant to every body line of its file, which
+    cancels out inside stretches (only differences are used).
+    """
+    d = distinct_lines(lines)
     marked = (
-        mark_ends(body, email_pattern)
+        mark_ends(d, email_pattern)
         .withColumn("tildes", _tilde_count(F.col("value")))
+        .withColumn("_one", F.lit(1).cast("long"))
         .withColumn("_end", F.col("is_end").cast("long"))
         .withColumn("_len", F.length("value").cast("long"))
         .withColumn("_t", F.col("tildes").cast("long"))
@@ -95,9 +117,19 @@ def annotate_body(body: DataFrame, email_pattern: str = EMAIL_PATTERN) -> DataFr
         marked,
         ["file"],
         "line_no",
-        {"stretch": ("_end", "sum"), "tildes_before": ("_t", "sum"), "chars_before": ("_len", "sum")},
+        {
+            "_before": ("_one", "sum"),
+            "stretch": ("_end", "sum"),
+            "tildes_before": ("_t", "sum"),
+            "chars_before": ("_len", "sum"),
+        },
+    )
+    stored = materialize(scanned.drop("_one", "_end", "_len", "_t"), "export-lines-scanned")
+    headers = stored.where(F.col("_before") == 0).select(
+        "file", F.col("line_no").alias("header_line_no"), F.col("value").alias("header")
     )
-    return materialize(scanned.drop("_end", "_len", "_t"), "export-body")
+    body = stored.where(F.col("_before") > 0).drop("_before")
+    return headers, body
 
 
 def stretch_stats(annotated: DataFrame, width: int = WIDTH) -> DataFrame:
@@ -130,8 +162,7 @@ class Repaired:
 
 def repair(lines: DataFrame, width: int = WIDTH, email_pattern: str = EMAIL_PATTERN) -> Repaired:
     """Record-scope repair of export lines into ``width``-field records."""
-    headers, body = split_header(lines)
-    annotated = annotate_body(body, email_pattern)
+    headers, annotated = annotate_lines(lines, email_pattern)
     stats = stretch_stats(annotated, width)
     joined = annotated.join(
         stats.select(
@@ -193,8 +224,7 @@ def _assemble(lines: DataFrame, width: int) -> DataFrame:
 def reassemble(lines: DataFrame, email_pattern: str = EMAIL_PATTERN) -> DataFrame:
     """One row per stretch with its glued text: file, line_no (first line),
     last_line_no, n_lines, record."""
-    _, body = split_header(lines)
-    annotated = annotate_body(body, email_pattern)
+    _, annotated = annotate_lines(lines, email_pattern)
     return (
         annotated.groupBy("file", "stretch")
         .agg(

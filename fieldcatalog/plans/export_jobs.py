@@ -72,8 +72,8 @@ def repair_export_file_scope_job(spark: SparkSession, data_dir: str) -> DataFram
 
 def mark_record_ends_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which body lines close a record."""
-    _, body = R.split_header(export_lines(spark, data_dir))
-    return R.mark_ends(body).select("file", "line_no", "is_end")
+    _, body = R.annotate_lines(export_lines(spark, data_dir))
+    return body.select("file", "line_no", "is_end")
 
 
 def reassemble_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,14 +99,12 @@ def reject_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_headers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalized column names of every file's header."""
-    headers, _ = R.split_header(export_lines(spark, data_dir))
-    return R.normalize_header_names(headers)
+    return R.normalize_header_names(R.file_headers(export_lines(spark, data_dir)))
 
 
 def header_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files whose normalized header disagrees with the export schema."""
-    headers, _ = R.split_header(export_lines(spark, data_dir))
-    names = R.normalize_header_names(headers)
+    names = R.normalize_header_names(R.file_headers(export_lines(spark, data_dir)))
     expected = spark.createDataFrame(
         list(enumerate(schema_columns(spark, data_dir), start=1)),
         "position int, expected string",

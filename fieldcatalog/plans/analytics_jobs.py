@@ -136,3 +136,8 @@ FROM e GROUP BY ALL
 DOCUMENT_KEYWORD_SEARCH_SQL = """
 SELECT doc_id FROM documents WHERE regexp_matches(lower(text), 'ción|heit')
 """
+
+DANGLING_RELATED_FIELDS_SQL = rf"""
+WITH e AS ({RELATED_EDGES_SQL})
+SELECT target, count(DISTINCT source) AS n_sources FROM e WHERE NOT resolved GROUP BY target
+"""

@@ -160,3 +160,113 @@ SELECT field_code_id, count(*)::INTEGER AS n_formats, list_sort(list(format_parq
 FROM f GROUP BY field_code_id HAVING count(*) >= 2
 """
 
+
+# Unicode white space (Java's (?U)\s) spelled for RE2.
+_WS = r"[\t\n\x0B\f\r\x85\p{Z}]"
+_EMAIL_RE2 = r"[\w.+-]*[\w.-]@(\w+\.)+\w{2,}"
+
+
+def _strip_sql(c: str) -> str:
+    return f"regexp_replace({c}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _unquote_sql(c: str) -> str:
+    return (
+        f"CASE WHEN length({c}) >= 2 AND starts_with({c}, '\"') AND ends_with({c}, '\"') "
+        f"THEN substr({c}, 2, length({c}) - 2) ELSE {c} END"
+    )
+
+
+FLAG_EMAILS_SQL = f"""
+SELECT field_code_id, "user", regexp_full_match({_unquote_sql('"user"')}, '{_EMAIL_RE2}') AS is_email
+FROM naming_entries
+"""
+
+PROJECT_CATALOG_SQL = r"""
+SELECT field_code_id, mexico_mark_of_use,
+       regexp_replace(rtrim(global_naming_field, '_'), '(?s)^.*_', '') AS type_naming,
+       global_naming_field, logical_name_of_the_field_spa, field_description_spa
+FROM naming_entries
+"""
+
+HIERARCHY_ROLLUP_SQL = f"""
+WITH s AS (
+  SELECT list_filter(list_transform(string_split(hierarchy, '/'), lambda x: {_strip_sql('x')}),
+                     lambda x: x <> '') AS segs
+  FROM naming_entries WHERE hierarchy IS NOT NULL),
+d AS (SELECT segs, unnest(range(1, len(segs) + 1)) AS depth FROM s WHERE len(segs) > 0)
+SELECT depth::INTEGER AS depth, array_to_string(segs[1:depth], '/') AS path, count(*) AS n_rows
+FROM d GROUP BY ALL
+"""
+
+OWNER_EMAILS_SQL = f"""
+WITH o AS (SELECT lower({_strip_sql(_unquote_sql('"user"'))}) AS owner, field_code_id FROM naming_entries)
+SELECT owner, regexp_full_match(owner, '{_EMAIL_RE2}') AS is_email, count(*) AS n_rows,
+       count(DISTINCT field_code_id) AS n_fields
+FROM o WHERE owner IS NOT NULL AND owner <> '' GROUP BY owner
+"""
+
+TAG_COUNTS_SQL = f"""
+WITH t AS (
+  SELECT field_code_id,
+         list_distinct(list_filter(
+           list_transform(regexp_split_to_array(tags_physical_fields, '[;,|]'), lambda x: lower({_strip_sql('x')})),
+           lambda x: x <> '')) AS tags
+  FROM naming_entries),
+u AS (SELECT field_code_id, unnest(tags) AS tag FROM t)
+SELECT tag, count(*) AS n_rows, count(DISTINCT field_code_id) AS n_fields FROM u GROUP BY tag
+"""
+
+MISSING_TRANSLATIONS_SQL = f"""
+SELECT functional_grouping_of_physical_fields_level_1 AS "group", count(*) AS n_rows,
+  count(*) FILTER (WHERE coalesce({_strip_sql('logical_name_of_the_field_spa')}, '') <> ''
+                     AND coalesce({_strip_sql('logical_name_of_the_field_eng')}, '') = '') AS n_missing_name,
+  count(*) FILTER (WHERE coalesce({_strip_sql('field_description_spa')}, '') <> ''
+                     AND coalesce({_strip_sql('field_description_eng')}, '') = '') AS n_missing_description
+FROM naming_entries GROUP BY 1
+"""
+
+DUPLICATE_NAMING_NAMES_SQL = f"""
+WITH n AS (SELECT DISTINCT lower({_strip_sql('global_naming_field')}) AS name, field_code_id FROM naming_entries)
+SELECT name, count(*) AS n_codes, list_sort(list(field_code_id)) AS codes
+FROM n WHERE name IS NOT NULL AND name <> '' GROUP BY name HAVING count(*) >= 2
+"""
+
+ENTRY_VALIDATION_SQL = f"""
+WITH c AS (
+  SELECT field_code_id,
+    list_filter([
+      CASE WHEN NOT coalesce(regexp_full_match(field_code_id, 'DF[0-9]{{10}}'), false) THEN 'code' END,
+      CASE WHEN global_naming_field IS NULL
+             OR regexp_replace(rtrim(global_naming_field, '_'), '(?s)^.*_', '') = '' THEN 'suffix' END,
+      CASE WHEN NOT coalesce(regexp_full_match({_unquote_sql('"user"')}, '{_EMAIL_RE2}'), false) THEN 'user' END,
+      CASE WHEN mexico_mark_of_use IS NOT NULL AND mexico_mark_of_use NOT IN ('', 'YES', 'NO') THEN 'mark' END
+    ], lambda x: x IS NOT NULL) AS failed
+  FROM naming_entries)
+SELECT field_code_id, failed, len(failed) = 0 AS is_valid FROM c
+"""
+
+_DATE_SQL = """
+CASE
+  WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN try_strptime({c}, '%Y-%m-%d')::DATE
+  WHEN regexp_full_match({c}, '\\d{{2}}/\\d{{2}}/\\d{{4}}') THEN try_strptime({c}, '%d/%m/%Y')::DATE
+  WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S')::DATE
+  WHEN regexp_full_match({c}, '\\d{{2}}-\\d{{2}}-\\d{{2}}') THEN try_strptime({c}, '%d-%m-%y')::DATE
+  WHEN regexp_full_match({c}, '\\d{{8}}') THEN try_strptime({c}, '%Y%m%d')::DATE
+END
+"""
+
+PARSE_ENTRY_DATES_SQL = f"""
+WITH p AS (
+  SELECT field_code_id, {_DATE_SQL.format(c='date_of_registration')} AS registered_on,
+         {_DATE_SQL.format(c='date_of_last_modification')} AS modified_on
+  FROM naming_entries)
+SELECT field_code_id, registered_on, modified_on, modified_on < registered_on AS modified_before_registered
+FROM p
+"""
+
+ENTRIES_MODIFIED_PER_MONTH_SQL = f"""
+WITH p AS (SELECT field_code_id, {_DATE_SQL.format(c='date_of_last_modification')} AS m FROM naming_entries)
+SELECT date_trunc('month', m)::DATE AS month, count(*) AS n_rows, count(DISTINCT field_code_id) AS n_fields
+FROM p WHERE m IS NOT NULL GROUP BY 1
+"""

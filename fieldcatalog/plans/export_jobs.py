@@ -328,3 +328,62 @@ def incremental_ingest(
 def incremental_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest files received after 2025-01-01 into an append-only catalog."""
     return incremental_ingest(spark, data_dir, work_path(spark, "incremental"), INCREMENTAL_SINCE)
+
+
+# Reference SQL (DuckDB) for the jobs above whose result SQL can state.
+
+LATE_EXPORTS_SQL = """
+SELECT file, country, exported_at, received_at,
+       epoch_us(received_at - exported_at) / 3600000000.0 AS lag_hours
+FROM export_files WHERE epoch_us(received_at - exported_at) > 604800000000
+"""
+
+MANIFEST_RECONCILIATION_SQL = """
+WITH l AS (SELECT file, count(DISTINCT line_no) AS n_lines FROM export_lines GROUP BY file)
+SELECT coalesce(l.file, m.file) AS file, l.file IS NOT NULL AS in_lines, m.file IS NOT NULL AS in_manifest,
+       coalesce(l.n_lines, 0) AS n_lines, m.received_at
+FROM l FULL OUTER JOIN export_files m ON l.file = m.file
+"""
+
+NORMALIZE_HEADERS_SQL = r"""
+WITH h AS (SELECT file, arg_min(value, line_no) AS header FROM export_lines GROUP BY file),
+n AS (SELECT file, string_split(rtrim(header, '~'), '~') AS names FROM h)
+SELECT file, i::INTEGER AS position, regexp_replace(lower(names[i]), '[\s\-]', '_', 'g') AS column_name
+FROM n, range(1, len(names) + 1) t(i)
+"""
+
+# Stretches: body lines numbered by the ends before them in their file.
+_STRETCH_SQL = r"""
+WITH d AS (SELECT DISTINCT file, line_no, value FROM export_lines),
+b AS (SELECT *, row_number() OVER (PARTITION BY file ORDER BY line_no) AS rn FROM d),
+e AS (
+  SELECT file, line_no, value,
+    coalesce(regexp_full_match(
+      CASE WHEN length(split_part(rtrim(value, '~'), '~', -1)) >= 2
+           THEN substr(split_part(rtrim(value, '~'), '~', -1), 2,
+                       length(split_part(rtrim(value, '~'), '~', -1)) - 2) ELSE '' END,
+      '[\w.+-]*[\w.-]@(\w+\.)+\w{2,}'), false) AS is_end
+  FROM b WHERE rn > 1),
+s AS (
+  SELECT *, coalesce(sum(is_end::INTEGER) OVER (PARTITION BY file ORDER BY line_no
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS stretch
+  FROM e)
+"""
+
+MARK_RECORD_ENDS_SQL = _STRETCH_SQL + "SELECT file, line_no, is_end FROM s"
+
+REASSEMBLE_RECORDS_SQL = _STRETCH_SQL + """
+SELECT file, min(line_no) AS line_no, max(line_no) AS last_line_no, count(*)::INTEGER AS n_lines,
+       string_agg(value, '' ORDER BY line_no) AS record
+FROM s GROUP BY file, stretch
+"""
+
+REGROUP_FIXED_WIDTH_SQL = _STRETCH_SQL + """
+, t AS (SELECT file, min(line_no) AS line_no,
+              (sum(length(value) - length(replace(value, '~', ''))) + 1)::INTEGER AS n_fields
+        FROM s GROUP BY file, stretch)
+SELECT file, line_no, n_fields,
+       CASE WHEN n_fields % 56 = 0 THEN (n_fields // 56)::INTEGER ELSE 0 END AS n_records,
+       n_fields % 56 <> 0 AS rejected
+FROM t
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -299,8 +300,8 @@ def incremental_ingest(
     try:
         done = spark.read.schema("file string, run string").parquet(log_path).select("file")
         new_files = new_files.join(done, "file", "left_anti")
-    except Exception:
-        pass
+    except AnalysisException:
+        pass  # first run: nothing ingested yet
     run_id = work_path(spark, "run").rsplit("/", 1)[-1]
     lines.select("file").distinct().join(manifest.select("file"), "file", "left_anti").write.mode(
         "append"

@@ -270,3 +270,14 @@ WITH p AS (SELECT field_code_id, {_DATE_SQL.format(c='date_of_last_modification'
 SELECT date_trunc('month', m)::DATE AS month, count(*) AS n_rows, count(DISTINCT field_code_id) AS n_fields
 FROM p WHERE m IS NOT NULL GROUP BY 1
 """
+
+DESCRIPTION_TERM_FREQUENCY_SQL = r"""
+WITH t AS (
+  SELECT regexp_extract_all(lower(nfc_normalize(field_description_spa)), '[\p{L}\p{Nd}]+') AS terms
+  FROM naming_entries WHERE field_description_spa IS NOT NULL),
+o AS (SELECT unnest(terms) AS term FROM t),
+r AS (SELECT unnest(list_distinct(terms)) AS term FROM t)
+SELECT o.term, r.n_rows, o.n_occurrences
+FROM (SELECT term, count(*) AS n_occurrences FROM o GROUP BY term) o
+JOIN (SELECT term, count(*) AS n_rows FROM r GROUP BY term) r USING (term)
+"""

@@ -46,6 +46,7 @@ def test_term_frequency_matches_python(spark, sf_small):
 def test_dates_parse_only_whole_known_formats(spark):
     from fieldcatalog.functions.dates import parse_mixed_date
 
+    # Made-up date texts in accepted and rejected spellings.
     values = ["2024-03-01", "01/03/2024", "01-03-24", "20240301", "2024-03-01 10:11:12",
               "2024-02-30", "N/A", "", None, "2024-3-1", "2024-03-01T10:11:12", "29/02/2023"]
     df = spark.createDataFrame([(v,) for v in values], "v string")
@@ -85,6 +86,7 @@ def test_suffix_and_email_examples(spark):
     df = spark.createDataFrame([(v,) for v in names], "v string")
     assert [r.s for r in df.select(type_suffix("v").alias("s")).collect()] == [
         "b", "b", "abc", "", "", None, "desc "]
+    # Made-up owner values, well formed and not.
     good = ["ana@example.com", "a.b+c@mail.example.mx", "a-b_c@example.com", '"ana@example.com"']
     bad = ["ana+@example.com", "ana@my-host.com", "ana@example.c", "ana@example",
            "añá@example.com", "ana@example.com\n", '"ana@example.com', ""]

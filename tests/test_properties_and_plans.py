@@ -12,6 +12,7 @@ E = '"u@example.com"'
 
 
 def test_end_of_record_lines(spark):
+    # Made-up export lines ending (or not) in an owner email.
     ends = ['x~"ana@example.com"', "x~ana@example.com", 'x~"ana@example.com"~']
     not_ends = ["x~ana@example.mx", "x~a@example.com", 'x~"ana@my-host.com"', "x~texto", "~~~", ""]
     df = spark.createDataFrame([(v,) for v in ends + not_ends], "value string")
@@ -20,6 +21,7 @@ def test_end_of_record_lines(spark):
 
 
 def test_delimited_join_is_verbatim(spark):
+    # Made-up row: padded text, empty and null fields, a quoted email.
     df = spark.createDataFrame([(" a ", "", None, E)], "a string, b string, c string, d string")
     assert df.select(join_fields(df.columns).alias("v")).first().v == f" a ~~~{E}"
 

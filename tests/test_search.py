@@ -33,6 +33,7 @@ def test_group_splitting_keeps_untrimmed_terms():
 
 
 def _hand_catalog(spark):
+    # Made-up catalog rows for the test, each probing one matching rule.
     rows = [
         ("C01", "YES", "date", "contract_register_date", "FECHA DE ALTA DEL CONTRATO", "Día del registro"),
         ("C02", "YES", "date", "register_date", "FECHA DE ALTA", None),

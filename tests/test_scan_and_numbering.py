@@ -41,3 +41,17 @@ def test_exclusive_scan_matches_brute_force_with_sparse_and_huge_keys(spark):
             assert result[(part, k)] == (total, best)
             total += v
             best = v if best is None else max(best, v)
+
+
+def test_number_rows_with_ties_gives_each_position_once(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    try:
+        df = spark.range(5000).select((F.col("id") % 7).alias("k"), (F.col("id") % 3).alias("v"))
+        got = number_rows(df, [F.col("k")], "pos").collect()
+        assert sorted(r.pos for r in got) == list(range(1, 5001))
+        by_pos = sorted(got, key=lambda r: r.pos)
+        assert [r.k for r in by_pos] == sorted(r.k for r in got)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")

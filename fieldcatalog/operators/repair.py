@@ -67,26 +67,6 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def split_header(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(headers, body): the lowest line of every file and all other lines.
-
-    The per-file header table has one row per file; Spark broadcasts it when
-    its measured size allows, otherwise joins by file with skew splitting.
-    Record repair avoids this join (see ``annotate_lines``).
-    """
-    d = materialize(distinct_lines(lines), "export-lines")
-    headers = d.groupBy("file").agg(
-        F.min("line_no").alias("header_line_no"),
-        F.min_by("value", "line_no").alias("header"),
-    )
-    body = (
-        d.join(headers.select("file", "header_line_no"), "file")
-        .where(F.col("line_no") > F.col("header_line_no"))
-        .drop("header_line_no")
-    )
-    return headers, body
-
-
 def mark_ends(body: DataFrame, email_pattern: str = EMAIL_PATTERN) -> DataFrame:
     return body.withColumn("is_end", end_marker(F.col("value"), email_pattern))
 
@@ -102,7 +82,10 @@ def annotate_lines(
     each line, so the header is the line with none before it and no join
     with a per-file table is needed. The header's own '~', characters and
     end flag add the same constant to every body line of its file, which
-    cancels out inside stretches (only differences are used).
+    cancels out inside stretches (only differences are used); for
+    whole-file counting the header's share is carried to every line as
+    ``header_fields``, the minimum over earlier lines of (line_no, fields)
+    being the header's.
     """
     d = distinct_lines(lines)
     marked = (
@@ -112,6 +95,7 @@ def annotate_lines(
         .withColumn("_end", F.col("is_end").cast("long"))
         .withColumn("_len", F.length("value").cast("long"))
         .withColumn("_t", F.col("tildes").cast("long"))
+        .withColumn("_own", F.struct("line_no", (F.col("_t") + F.col("_end")).alias("fields_before")))
     )
     scanned = exclusive_scan(
         marked,
@@ -122,9 +106,15 @@ def annotate_lines(
             "stretch": ("_end", "sum"),
             "tildes_before": ("_t", "sum"),
             "chars_before": ("_len", "sum"),
+            "_first": ("_own", "min"),
         },
     )
-    stored = materialize(scanned.drop("_one", "_end", "_len", "_t"), "export-lines-scanned")
+    stored = materialize(
+        scanned.withColumn("header_fields", F.col("_first.fields_before")).drop(
+            "_one", "_end", "_len", "_t", "_own", "_first"
+        ),
+        "export-lines-scanned",
+    )
     headers = stored.where(F.col("_before") == 0).select(
         "file", F.col("line_no").alias("header_line_no"), F.col("value").alias("header")
     )
@@ -323,44 +313,49 @@ def repair_file_scope(lines: DataFrame, width: int = WIDTH, email_pattern: str =
     """Whole-file field count: every end line gets one extra '~', all body
     lines of a file are glued and split, trailing empty fields of the file
     are dropped, and the fields are cut into groups of ``width``; a short
-    last group is rejected. Returns (records, rejects)."""
-    headers, body = split_header(lines)
-    eff = F.when(end_marker(F.col("value"), email_pattern), F.concat("value", F.lit(DELIMITER))).otherwise(
-        F.col("value")
-    )
-    marked = body.withColumn("eff", eff).withColumn("_t", _tilde_count(F.col("eff")).cast("long"))
-    scanned = exclusive_scan(marked, ["file"], "line_no", {"base": ("_t", "sum")})
+    last group is rejected. Returns (records, rejects).
+
+    No per-file table is joined to the lines: a line's first field index is
+    its file's '~' and end count before it less the header's (both from the
+    line scan), and whether a group ends before the file's last non-empty
+    field comes from a second scan in reverse line order.
+    """
+    _, body = annotate_lines(lines, email_pattern)
+    eff = F.when(F.col("is_end"), F.concat("value", F.lit(DELIMITER))).otherwise(F.col("value"))
     trimmed = F.rtrim(F.col("eff"), F.lit(DELIMITER))
-    last_nonempty = F.when(trimmed != "", F.col("base") + _tilde_count(trimmed))
-    per_file = scanned.groupBy("file").agg(
-        (F.coalesce(F.max(last_nonempty), F.lit(-1)) + 1).alias("n_fields_file")
+    lines_fs = (
+        body.withColumn("eff", eff)
+        .withColumn("_t", (F.col("tildes") + F.col("is_end").cast("int")).cast("long"))
+        .withColumn("base", F.col("tildes_before") + F.col("stretch") - F.col("header_fields"))
+        .withColumn("_last", F.when(trimmed != "", F.col("base") + _tilde_count(trimmed)))
+        .withColumn("_neg", -F.col("line_no"))
     )
-    with_n = scanned.join(per_file, "file")
-    keep = with_n.where(F.col("base") < F.col("n_fields_file"))
+    scanned = exclusive_scan(lines_fs, ["file"], "_neg", {"_later": ("_last", "max")})
     frags = F.split(F.col("eff"), DELIMITER, -1)
-    top = F.least(F.col("base") + F.col("_t"), F.col("n_fields_file") - 1)
-    pieces = keep.select(
-        "file", "line_no", "base", top.alias("top"), frags.alias("frags"), "n_fields_file"
+    pieces = scanned.select(
+        "file", "line_no", "base", "_t", frags.alias("frags"),
+        F.greatest("_last", "_later").alias("_file_last"),
     ).withColumn(
-        "seq", F.explode(F.sequence(F.floor(F.col("base") / width), F.floor(F.col("top") / width)))
+        "seq", F.explode(F.sequence(F.floor(F.col("base") / width), F.floor((F.col("base") + F.col("_t")) / width)))
     )
     lo = F.greatest(F.col("seq") * width, F.col("base")) - F.col("base")
-    hi = F.least(F.col("seq") * width + (width - 1), F.col("top")) - F.col("base")
+    hi = F.least(F.col("seq") * width + (width - 1), F.col("base") + F.col("_t")) - F.col("base")
     pieces = pieces.withColumn(
         "piece", F.array_join(F.slice("frags", (lo + 1).cast("int"), (hi - lo + 1).cast("int")), DELIMITER)
     )
     grouped = pieces.groupBy("file", "seq").agg(
         F.array_sort(F.collect_list(F.struct("line_no", "piece"))).alias("parts"),
-        F.first("n_fields_file").alias("n_fields_file"),
+        F.max("_file_last").alias("_file_last"),
     )
+    start = F.col("seq") * width
     text = F.array_join(F.transform("parts", lambda p: p["piece"]), "")
-    groups = grouped.select(
+    groups = grouped.where(F.col("_file_last") >= start).select(
         "file",
         F.col("seq").cast("long").alias("seq"),
         F.split(text, DELIMITER, -1).alias("fields"),
-        "n_fields_file",
+        (F.col("_file_last") - start + 1).alias("_n"),
     )
-    full = (F.col("seq") + 1) * width <= F.col("n_fields_file")
+    full = F.col("_n") >= width
     records = groups.where(full).select("file", "seq", "fields")
-    rejects = groups.where(~full).select("file", F.size("fields").alias("n_fields"))
+    rejects = groups.where(~full).select("file", F.col("_n").cast("int").alias("n_fields"))
     return records, rejects

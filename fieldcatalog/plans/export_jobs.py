@@ -287,10 +287,12 @@ def incremental_ingest(
     and are not yet recorded as ingested in ``state_path``.
 
     Only new files' lines are repaired. Earlier catalog partitions are never
-    rewritten (append mode); the ingested-file log makes a rerun or a
-    restart after a crash skip what is done; files without a manifest row
-    are listed in a skipped-files folder; rejected stretches go to
-    quarantine. Returns the rows appended by this run.
+    rewritten: each run writes its own ``run=<id>`` folder, where the id is a
+    fingerprint of the set of new files, so a run that crashed before
+    recording its files is redone into the same folder instead of adding
+    copies. The ingested-file log is written last; a rerun after it skips
+    everything. Files without a manifest row are listed in a skipped-files
+    folder; rejected stretches go to quarantine. Returns this run's rows.
     """
     catalog_path = f"{state_path}/catalog"
     log_path = f"{state_path}/ingested_files"
@@ -302,22 +304,27 @@ def incremental_ingest(
         new_files = new_files.join(done, "file", "left_anti")
     except AnalysisException:
         pass  # first run: nothing ingested yet
-    run_id = work_path(spark, "run").rsplit("/", 1)[-1]
-    lines.select("file").distinct().join(manifest.select("file"), "file", "left_anti").write.mode(
-        "append"
-    ).parquet(f"{state_path}/skipped_without_manifest/{run_id}")
-    rep = R.repair(lines.join(new_files, "file", "left_semi"))
-    rep.rejects.write.mode("append").parquet(f"{state_path}/rejects/{run_id}")
-    rows = catalog_from_records(rep.records).withColumn("run", F.lit(run_id))
-    rows.hint("rebalance", "mexico_mark_of_use").write.mode("append").partitionBy(
-        "run", "mexico_mark_of_use"
-    ).parquet(catalog_path)
-    new_files.withColumn("run", F.lit(run_id)).write.mode("append").parquet(log_path)
+    n_new, fingerprint = new_files.agg(
+        F.count(F.lit(1)), F.sum(F.xxhash64("file").cast("decimal(38,0)"))
+    ).first()
     schema = (
         "file string, line_no bigint, seq int, field_code_id string, type_naming string, "
         "global_naming_field string, logical_name_of_the_field_spa string, "
         "field_description_spa string, run string, mexico_mark_of_use string"
     )
+    if not n_new:
+        return spark.createDataFrame([], schema).select("file", "line_no", "seq", *CATALOG_COLUMNS)
+    run_id = f"{n_new}-{fingerprint}".replace("-", "m").replace(".", "")
+    lines.select("file").distinct().join(manifest.select("file"), "file", "left_anti").write.mode(
+        "overwrite"
+    ).parquet(f"{state_path}/skipped_without_manifest/run={run_id}")
+    rep = R.repair(lines.join(new_files, "file", "left_semi"))
+    rep.rejects.write.mode("overwrite").parquet(f"{state_path}/rejects/run={run_id}")
+    rows = catalog_from_records(rep.records)
+    rows.hint("rebalance", "mexico_mark_of_use").write.mode("overwrite").partitionBy(
+        "mexico_mark_of_use"
+    ).parquet(f"{catalog_path}/run={run_id}")
+    new_files.withColumn("run", F.lit(run_id)).write.mode("append").parquet(log_path)
     return (
         spark.read.schema(schema)
         .parquet(catalog_path)

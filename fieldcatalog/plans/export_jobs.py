@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from fieldcatalog.session import work_path
 from fieldcatalog.sources.catalog_store import scan_catalog, write_partitioned
 from fieldcatalog.sources.delimited import read_lines_without_header, write_lines_with_header
 from fieldcatalog.sources.tables import read_table
+from fieldcatalog.streaming.sinks import latest_attempts
 
 # Record positions (0-based) of the catalog columns in a 56-field export.
 CATALOG_POSITIONS = {
@@ -286,13 +288,14 @@ def incremental_ingest(
     """Append the catalog rows of export files that landed after ``since``
     and are not yet recorded as ingested in ``state_path``.
 
-    Only new files' lines are repaired. Earlier catalog partitions are never
-    rewritten: each run writes its own ``run=<id>`` folder, where the id is a
-    fingerprint of the set of new files, so a run that crashed before
-    recording its files is redone into the same folder instead of adding
-    copies. The ingested-file log is written last; a rerun after it skips
-    everything. Files without a manifest row are listed in a skipped-files
-    folder; rejected stretches go to quarantine. Returns this run's rows.
+    Only new files' lines are repaired. Nothing written earlier is rewritten
+    or deleted: each run writes a new attempt under ``run=<id>``, where the
+    id is a fingerprint of the set of new files, and readers keep the newest
+    attempt of each run, so a run that crashed before recording its files is
+    redone without adding copies. The ingested-file log is written last; a
+    rerun after it skips everything. Files without a manifest row are listed
+    in a skipped-files folder; rejected stretches go to quarantine. Returns
+    this run's rows.
     """
     catalog_path = f"{state_path}/catalog"
     log_path = f"{state_path}/ingested_files"
@@ -315,22 +318,21 @@ def incremental_ingest(
     if not n_new:
         return spark.createDataFrame([], schema).select("file", "line_no", "seq", *CATALOG_COLUMNS)
     run_id = f"{n_new}-{fingerprint}".replace("-", "m").replace(".", "")
-    lines.select("file").distinct().join(manifest.select("file"), "file", "left_anti").write.mode(
-        "overwrite"
-    ).parquet(f"{state_path}/skipped_without_manifest/run={run_id}")
+    attempt = f"run={run_id}/attempt={time.time_ns() // 1000}"
+    lines.select("file").distinct().join(manifest.select("file"), "file", "left_anti").write.parquet(
+        f"{state_path}/skipped_without_manifest/{attempt}"
+    )
     rep = R.repair(lines.join(new_files, "file", "left_semi"))
-    rep.rejects.write.mode("overwrite").parquet(f"{state_path}/rejects/run={run_id}")
+    rep.rejects.write.parquet(f"{state_path}/rejects/{attempt}")
     rows = catalog_from_records(rep.records)
-    rows.hint("rebalance", "mexico_mark_of_use").write.mode("overwrite").partitionBy(
-        "mexico_mark_of_use"
-    ).parquet(f"{catalog_path}/run={run_id}")
+    rows.hint("rebalance", "mexico_mark_of_use").write.partitionBy("mexico_mark_of_use").parquet(
+        f"{catalog_path}/{attempt}"
+    )
     new_files.withColumn("run", F.lit(run_id)).write.mode("append").parquet(log_path)
-    return (
-        spark.read.schema(schema)
-        .parquet(catalog_path)
-        .where(F.col("run") == run_id)
-        .select("file", "line_no", "seq", *CATALOG_COLUMNS)
+    stored = spark.read.schema(schema + ", attempt bigint").parquet(catalog_path).where(
+        F.col("run") == run_id
     )
+    return latest_attempts(stored, "run").select("file", "line_no", "seq", *CATALOG_COLUMNS)
 
 
 def incremental_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,50 +1,62 @@
-"""Stored catalog: Parquet partitioned by the Mexico mark of use."""
+"""Stored catalog: Parquet partitioned by the Mexico mark of use.
+
+A store at ``path`` holds versions: every write creates a new folder
+``version=<n>`` (``n`` increases with time) partitioned by mark of use, and a
+read returns only the newest version. Replacing the catalog therefore never
+deletes files: readers switch to the new version once its write has
+committed, they never see a half-written catalog, and old versions can be
+cleaned up by whoever owns the storage.
+"""
 
 from __future__ import annotations
 
+import time
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldcatalog.operators.catalog import CATALOG_COLUMNS, MARK
 
 CATALOG_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in CATALOG_COLUMNS])
+VERSION = "version"
 
 
 def write_partitioned(
     df: DataFrame, path: str, partition_by: str | list[str] = MARK
-) -> None:
-    """Replace the dataset at ``path`` with ``df``, one folder per value of
-    the partition column(s).
-
-    Static overwrite removes every partition of earlier writes. The
-    ``rebalance`` hint lets adaptive execution split a hot mark value over
-    several writer tasks and merge tiny ones, instead of one file per task
-    per value.
+) -> str:
+    """Store ``df`` as the new version of the dataset at ``path``, one
+    folder per value of the partition column(s); returns the version folder.
+
+    The ``rebalance`` hint lets adaptive execution split a hot mark value
+    over several writer tasks and merge tiny ones, instead of one file per
+    task per value.
     """
     cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-    (
-        df.hint("rebalance", *cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(*cols)
-        .parquet(path)
-    )
+    version = f"{path.rstrip('/')}/{VERSION}={time.time_ns() // 1000}"
+    df.hint("rebalance", *cols).write.mode("errorifexists").partitionBy(*cols).parquet(version)
+    return version
 
 
 def scan_catalog(
     spark: SparkSession, path: str, schema: T.StructType = CATALOG_SCHEMA
 ) -> DataFrame:
-    """Read a stored catalog with an explicit schema, in catalog column order.
+    """Read the newest version of a stored catalog with an explicit schema,
+    in catalog column order.
 
     The explicit schema keeps partition values as text ('01' stays '01'), and
-    an empty or missing dataset reads as zero rows instead of failing
+    an empty or missing store reads as zero rows instead of failing
     inference. Spark stores an empty partition value as its default
-    partition, so an empty mark comes back null.
+    partition, so an empty mark comes back null. Finding the newest version
+    reads partition values only.
     """
-    from pyspark.errors import AnalysisException
-
+    full = T.StructType(list(schema.fields) + [T.StructField(VERSION, T.LongType(), True)])
     try:
-        df = spark.read.schema(schema).parquet(path)
+        stored = spark.read.schema(full).parquet(path)
+        newest = stored.agg(F.max(VERSION)).first()[0]
     except AnalysisException:
+        newest = None
+    if newest is None:
         return spark.createDataFrame([], schema)
-    return df.select(*schema.fieldNames())
+    return stored.where(F.col(VERSION) == F.lit(newest)).select(*schema.fieldNames())

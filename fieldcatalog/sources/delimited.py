@@ -28,8 +28,9 @@ def join_fields(columns: list[str | Column], sep: str = "~") -> Column:
 def write_lines_with_header(
     lines: DataFrame, header: str, path: str, n_files: int | None = None
 ) -> None:
-    """Write the single string column of ``lines`` to a folder of UTF-8 text
-    files under ``path``; each file begins with ``header``."""
+    """Write the single string column of ``lines`` to a new folder of UTF-8
+    text files at ``path``; each file begins with ``header``. An existing
+    ``path`` is an error, never overwritten."""
     spark = lines.sparkSession
     n = n_files or max(1, lines.rdd.getNumPartitions())
     value = lines.columns[0]
@@ -46,7 +47,7 @@ def write_lines_with_header(
         .repartition(n, BUCKET)
         .sortWithinPartitions(BUCKET, "_kind")
         .drop("_kind")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy(BUCKET)
         .text(path)
     )

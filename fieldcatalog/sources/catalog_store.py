@@ -54,9 +54,10 @@ def scan_catalog(
     full = T.StructType(list(schema.fields) + [T.StructField(VERSION, T.LongType(), True)])
     try:
         stored = spark.read.schema(full).parquet(path)
-        newest = stored.agg(F.max(VERSION)).first()[0]
     except AnalysisException:
-        newest = None
-    if newest is None:
         return spark.createDataFrame([], schema)
+    newest = stored.agg(F.max(VERSION)).first()[0]
+    if newest is None:
+        # No version folders: a plain partitioned dataset (or an empty one).
+        return stored.select(*schema.fieldNames())
     return stored.where(F.col(VERSION) == F.lit(newest)).select(*schema.fieldNames())

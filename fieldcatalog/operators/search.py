@@ -87,13 +87,10 @@ def keyword_search(
     """Rows of ``df`` where one of ``columns`` (default: all, cast to
     string) matches every group. Unordered and unlimited."""
     columns = list(columns) if columns is not None else df.columns
-    text_cols = [F.col(c).cast("string") for c in columns]
-    predicate = reduce(
-        operator.or_, [match_all_groups(c, groups, fold) for c in text_cols]
-    ) if text_cols else None
-    if predicate is None:
+    if not columns:
         raise ValueError("a search needs at least one column")
-    return df.where(predicate)
+    text_cols = [F.col(c).cast("string") for c in columns]
+    return df.where(reduce(operator.or_, [match_all_groups(c, groups, fold) for c in text_cols]))
 
 
 @dataclass(frozen=True)

@@ -4,9 +4,9 @@ Groups of rows with one key can be large, and most pairs in them alike, so
 pairs are not listed in full. In a small group every pair is compared. In a
 large one every row is compared with the group's center, the row with the most
 company over all its groups. A row that isn't close to the center may still be
-close to another such row, but then both differ from the center in nearly the
-same way. The comparison therefore gives such a row new keys that describe how
-it differs, and the search goes on among them until no keys are shared.
+close to another row, but then both differ from the center in nearly the same
+way. The comparison therefore gives the rows new keys that describe how they
+differ, and the search goes on among them until no keys are shared.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fieldcatalog.session import materialize
 
-SMALL = 16
+SMALL = 32
 
 
 def shared_keys(members: DataFrame) -> DataFrame:
@@ -43,13 +43,13 @@ def close_pairs(shared: DataFrame, compare: Callable[[DataFrame], DataFrame]) ->
     """(a, b) of pairs that connect all close rows.
 
     ``shared`` comes from :func:`shared_keys`. ``compare`` takes (a, b,
-    centered) and returns (a, b, close, keys), where ``keys`` are the new keys
-    of a row that isn't close to its center.
+    centered) and returns (a, b, close, keys), where ``keys`` tell how a
+    differs from its center.
     """
     found = []
     while not shared.isEmpty():
         compared = materialize(compare(candidate_pairs(shared)), "compared")
         found.append(compared.where("close").select("a", "b"))
-        again = compared.where("not close").select(F.explode("keys").alias("key"), F.col("a").alias("id")).distinct()
+        again = compared.select(F.explode("keys").alias("key"), F.col("a").alias("id")).distinct()
         shared = materialize(shared_keys(again), "shared")
     return reduce(DataFrame.union, found) if found else shared.select(F.col("id").alias("a"), F.col("id").alias("b"))

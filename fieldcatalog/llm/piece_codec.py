@@ -33,7 +33,7 @@ from fieldcatalog.sources.tables import read_table
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 #: Chunks a task remembers before it starts afresh; bounds its memory only.
-REMEMBERED = 1_200_000
+REMEMBERED = 600_000
 CHUNK = re.compile(rf"{SPACE}*(?:[^\W\d_¹²³]+|(?:[^\w{SPACE}]|[\d_¹²³])+)|{SPACE}+")
 NEVER = 1 << 40
 
@@ -85,7 +85,7 @@ class Encoder(dict):
         for piece in table.ids:
             self.ends.add_word(piece, (piece, len(piece) - 1))
         self.ends.make_automaton()
-        self.fits = lru_cache(1 << 19)(self._fits)
+        self.fits = lru_cache(1 << 18)(self._fits)
         self.halves = lru_cache(1 << 16)(self._halves)
         self.spaces = lru_cache(1 << 10)(self._spaces)
 
@@ -152,6 +152,11 @@ class Encoder(dict):
         return out[::-1]
 
     def __missing__(self, chunk: str) -> bytes:
+        self[chunk] = found = self.ids_of(chunk)
+        return found
+
+    def ids_of(self, chunk: str) -> bytes:
+        """Ids of any chunk as int32 bytes."""
         table, word = self.table, chunk.lstrip(SPACE)
         lead = len(chunk) - len(word)
         tokens = self.tokens(SPACE * min(lead, 1) + word) if word else []
@@ -165,8 +170,7 @@ class Encoder(dict):
         except KeyError:
             for token in tokens:
                 ids = ids + ([table.ids[token]] if token in table.ids else [table.byte_ids[b] for b in token.encode()])
-        self[chunk] = found = array("i", ids).tobytes()
-        return found
+        return array("i", ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as int32 bytes."""
@@ -188,7 +192,12 @@ class Words(dict):
         self.chunks = chunks
 
     def __missing__(self, word: str) -> bytes:
-        self[word] = found = b"".join(map(self.chunks.__getitem__, CHUNK.findall(SPACE + word)))
+        first, *rest = CHUNK.findall(SPACE + word)
+        if rest:
+            found = self[first[1:]] + b"".join(map(self.chunks.__getitem__, rest))
+        else:
+            found = self.chunks.ids_of(first)
+        self[word] = found
         return found
 
 

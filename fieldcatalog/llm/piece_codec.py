@@ -33,7 +33,9 @@ from fieldcatalog.sources.tables import read_table
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 #: Chunks a task remembers before it starts afresh; bounds its memory only.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
+#: Texts handled at once.
+TEXTS = 500
 CHUNK = re.compile(rf"{SPACE}*(?:[^\W\d_¹²³]+|(?:[^\w{SPACE}]|[\d_¹²³])+)|{SPACE}+")
 NEVER = 1 << 40
 
@@ -85,7 +87,7 @@ class Encoder(dict):
         for piece in table.ids:
             self.ends.add_word(piece, (piece, len(piece) - 1))
         self.ends.make_automaton()
-        self.fits = lru_cache(1 << 18)(self._fits)
+        self.fits = lru_cache(1 << 17)(self._fits)
         self.halves = lru_cache(1 << 16)(self._halves)
         self.spaces = lru_cache(1 << 10)(self._spaces)
 
@@ -216,6 +218,12 @@ class Decoder:
         return text[1:] if text[:1] == " " else text
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), TEXTS):
+            yield batch.slice(start, TEXTS)
+
+
 @lru_cache(1)
 def _encoder(model: bytes) -> Encoder:
     return Encoder(PieceTable(model))
@@ -235,7 +243,7 @@ def encode_pieces(df: DataFrame, model: bytes, text: str = "text", key: str = "d
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(sent.value)
         end = np.array([encoder.table.end_id], np.int32).tobytes()
-        for batch in batches:
+        for batch in _slices(batches):
             found = [encoder.encode(t or "") + end for t in batch.column(1).to_pylist()]
             ends = np.cumsum([0] + [len(x) // 4 for x in found], dtype=np.int32)
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(found))]))
@@ -252,8 +260,8 @@ def decode_pieces(df: DataFrame, model: bytes, key: str = "doc_id") -> DataFrame
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = _decoder(sent.value)
-        for batch in batches:
-            texts = [decoder.decode(x.as_py() or []) if x.is_valid and len(x.values) < 64 else decoder.decode(x.values.to_numpy().tolist()) if x.is_valid else "" for x in batch.column(1)]
+        for batch in _slices(batches):
+            texts = [decoder.decode(x.as_py() or []) for x in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=[key, "ids", "text"])
 
     kind = df.schema[key].dataType.simpleString()

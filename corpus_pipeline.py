@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fieldcatalog.llm.decontamination import benchmark_matches
 from fieldcatalog.llm.line_dedup import without_repeated_lines
 from fieldcatalog.llm.near_duplicates import near_duplicates
-from fieldcatalog.llm.piece_codec import decode_pieces, encode_pieces, model_bytes
+from fieldcatalog.llm.piece_codec import encode_pieces, model_bytes
 from fieldcatalog.llm.quality import document_quality
 from fieldcatalog.session import materialize
 from fieldcatalog.sources.tables import read_table
@@ -45,9 +45,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """(doc_id, ids, text): token ids, and the text that they decode to."""
-    model = model_bytes()
-    return decode_pieces(encode_pieces(docs, model), model)
+    """(doc_id, ids): the token ids of every document."""
+    return encode_pieces(docs, model_bytes())
 
 
 STAGES = [

@@ -174,11 +174,14 @@ class Encoder(dict):
                 ids = ids + ([table.ids[token]] if token in table.ids else [table.byte_ids[b] for b in token.encode()])
         return array("i", ids).tobytes()
 
+    def forget(self) -> None:
+        self.clear()
+        self.words.clear()
+
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as int32 bytes."""
         if len(self) + len(self.words) > REMEMBERED:
-            self.clear()
-            self.words.clear()
+            self.forget()
         if not text:
             return b""
         if "  " in text or SPACE in text or text[0] == " " or text[-1] == " ":
@@ -248,6 +251,7 @@ def encode_pieces(df: DataFrame, model: bytes, text: str = "text", key: str = "d
             ends = np.cumsum([0] + [len(x) // 4 for x in found], dtype=np.int32)
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(found))]))
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], names=[key, "ids"])
+        encoder.forget()  # Spark keeps the process for later tasks of any kind
 
     kind = df.schema[key].dataType.simpleString()
     return df.select(key, text).mapInArrow(encode, f"`{key}` {kind}, ids array<int>")

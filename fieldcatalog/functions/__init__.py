@@ -5,13 +5,10 @@ from fieldcatalog.functions.text import (
     EMAIL_PATTERN,
     fold_ascii,
     fold_ascii_text,
-    group_pattern,
-    group_pattern_text,
     is_email,
     nfc,
     strip_quote_pair,
     text_terms,
-    trim_whitespace,
     type_suffix,
 )
 
@@ -19,13 +16,10 @@ __all__ = [
     "EMAIL_PATTERN",
     "fold_ascii",
     "fold_ascii_text",
-    "group_pattern",
-    "group_pattern_text",
     "is_email",
     "nfc",
     "parse_mixed_date",
     "strip_quote_pair",
     "text_terms",
-    "trim_whitespace",
     "type_suffix",
 ]

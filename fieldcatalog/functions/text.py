@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 EMAIL_PATTERN = r"^[\w.+-]*[\w.-]@(\w+\.)+\w{2,}\z"
 
 # Characters stripped by the fold's trim step: every code point up to U+0020.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 _NON_ASCII = r"[^\x00-\x7F]"
 
 
@@ -97,26 +97,6 @@ def fold_ascii_text(value: str | None) -> str | None:
     return "".join(ch for ch in decomposed if ord(ch) < 0x80)
 
 
-def trim_whitespace(c: str | Column) -> Column:
-    """Remove leading and trailing whitespace (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
-
-
-def group_pattern(c: str | Column) -> Column:
-    """Regex of a comma-separated keyword group, as a column.
-
-    Terms are split on every comma, untrimmed; trailing empty terms are
-    dropped; terms are joined with '|'. Joining the split terms with '|' is
-    the same as replacing every comma, so no array is materialised.
-    """
-    return F.translate(F.regexp_replace(_col(c), ",+$", ""), ",", "|")
-
-
-def group_pattern_text(group: str) -> str:
-    """The same rule for a literal group given in Python."""
-    return group.rstrip(",").replace(",", "|")
-
-
 TERM_PATTERN = r"[\p{L}\p{Nd}]+"
 
 

@@ -10,9 +10,12 @@ and keeps each round's plan as small as the first one's.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldcatalog.operators.components import component_labels
 from fieldcatalog.operators.dictionary import strip_space
 from fieldcatalog.session import work_path
 
@@ -89,48 +92,16 @@ def vertices(entries: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(entries: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(entries: DataFrame) -> DataFrame:
     """(name, component, component_size): component is the smallest name
-    (by code point) connected to ``name`` through links in any direction.
-
-    Min-label propagation with pointer jumping: each round a vertex takes
-    the smallest label among itself and its neighbours, then the label of
-    that label. Labels only decrease and stay inside the component, so the
-    fixed point labels every vertex with its component's minimum; pointer
-    jumping makes long chains converge in a logarithmic number of rounds.
-    """
-    store = RoundStore(entries.sparkSession, "components")
+    (by code point) connected to ``name`` through links in any direction."""
     links = edges(entries).select("source", "target")
-    sym = store.save(
-        links.select(F.col("source").alias("a"), F.col("target").alias("b"))
-        .unionByName(links.select(F.col("target").alias("a"), F.col("source").alias("b")))
-        .where(F.col("a") != F.col("b"))
-        .distinct(),
-        "edges",
-    )
-    labels = store.save(vertices(entries, links).select("name", F.col("name").alias("label")), "labels-0")
-    for round_no in range(max_rounds):
-        from_neighbours = sym.join(labels.withColumnRenamed("name", "b"), "b").select(
-            F.col("a").alias("name"), "label"
-        )
-        spread = labels.unionByName(from_neighbours).groupBy("name").agg(F.min("label").alias("label"))
-        jumped = (
-            spread.join(
-                spread.select(F.col("name").alias("label"), F.col("label").alias("_ll")), "label", "left"
-            )
-            .select("name", F.least("label", F.coalesce("_ll", "label")).alias("label"))
-        )
-        jumped = store.save(jumped, f"labels-{round_no + 1}")
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "name").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "name", F.col("label").alias("component"), "component_size"
+    found = component_labels(links.select(F.col("source").alias("a"), F.col("target").alias("b")))
+    labels = vertices(entries, links).join(found.withColumnRenamed("id", "name"), "name", "left").select(
+        "name", F.coalesce("label", "name").alias("component")
     )
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select("name", "component", "component_size")
 
 
 EXTRAPOLATE_EVERY = 10
@@ -141,7 +112,6 @@ def pagerank(
     entries: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-6,
-    max_rounds: int = 500,
     extrapolate_every: int = EXTRAPOLATE_EVERY,
 ) -> DataFrame:
     """(name, rank): PageRank over the distinct directed links with uniform
@@ -180,7 +150,7 @@ def pagerank(
     )
     dangling = ranks.where(F.col("_out").isNull()).agg(F.sum("rank")).first()[0] or 0.0
     history = [ranks.select("name", "rank")]
-    for round_no in range(max_rounds):
+    for round_no in count():
         base = (1.0 - damping) / n + damping * dangling / n
         incoming = (
             weighted.join(ranks.select(F.col("name").alias("source"), "rank"), "source")

@@ -12,20 +12,21 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (
     IDF,
-    CountVectorizer,
     HashingTF,
     IndexToString,
     Normalizer,
     StopWordsRemover,
     StringIndexer,
 )
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldcatalog.functions.text import fold_ascii, fold_ascii_text, type_suffix
 from fieldcatalog.operators.dictionary import SNAKE_CASE
+from fieldcatalog.session import materialize
 
 WORDS = "[a-z0-9]+"
+TOPIC_TERMS = 8
 
 
 def name_tokens(name_col: str):
@@ -95,16 +96,19 @@ def topic_clusters(entries: DataFrame, k: int = 12, seed: int = 7) -> DataFrame:
     pipeline = Pipeline(
         stages=[
             StopWordsRemover(inputCol="all_words", outputCol="words", stopWords=stop),
-            CountVectorizer(inputCol="words", outputCol="tf", vocabSize=1 << 16, minDF=2.0),
+            HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 16),
             IDF(inputCol="tf", outputCol="tfidf"),
             Normalizer(inputCol="tfidf", outputCol="features"),
             KMeans(featuresCol="features", predictionCol="topic", k=k, seed=seed),
         ]
     )
     model = pipeline.fit(docs)
-    vocab = model.stages[1].vocabulary
-    centers = model.stages[-1].clusterCenters()
-    top_terms = [[vocab[i] for i in center.argsort()[::-1][:8]] for center in centers]
-    spark = entries.sparkSession
-    terms = spark.createDataFrame(list(enumerate(top_terms)), "topic int, topic_terms array<string>")
-    return model.transform(docs).select("field_code_id", "topic").join(F.broadcast(terms), "topic")
+    placed = materialize(model.transform(docs).select("field_code_id", "topic", "words"), "topics")
+    held = placed.select("topic", F.explode(F.array_distinct("words")).alias("term")).groupBy("topic", "term").agg(F.count("term").alias("n"))
+    rarity = held.groupBy("term").agg((F.log(F.lit(placed.count() + 1.0)) - F.log(F.sum("n") + 1.0)).alias("rarity"))
+    best = Window.partitionBy("topic").orderBy(F.desc(F.col("n") * F.col("rarity")), "term")
+    ranked = held.join(rarity, "term").withColumn("place", F.row_number().over(best)).where(F.col("place") <= TOPIC_TERMS)
+    terms = ranked.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("place", "term")))["term"].alias("topic_terms"))
+    # One row for each topic, so the size is bounded by k; a topic of texts made of stop words has no terms.
+    joined = placed.join(F.broadcast(terms), "topic", "left")
+    return joined.select("topic", "field_code_id", F.coalesce("topic_terms", F.array().cast("array<string>")).alias("topic_terms"))

@@ -60,8 +60,8 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """file, header_line_no and header (the value at the lowest line_no) of
-    every file; a partial aggregation, no join."""
-    return distinct_lines(lines).groupBy("file").agg(
+    every file; a partial aggregation, no join. Repeated lines change nothing."""
+    return lines.groupBy("file").agg(
         F.min("line_no").alias("header_line_no"),
         F.min_by("value", "line_no").alias("header"),
     )

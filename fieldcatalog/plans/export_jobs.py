@@ -165,7 +165,7 @@ def export_file_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, stretches, records, rejects and multi-line repairs per file."""
     lines = export_lines(spark, data_dir)
     rep = R.repair(lines)
-    n_lines = R.distinct_lines(lines).groupBy("file").agg(F.count(F.lit(1)).alias("n_lines"))
+    n_lines = lines.select("file", "line_no").distinct().groupBy("file").agg(F.count(F.lit(1)).alias("n_lines"))
     per_file = rep.stretches.groupBy("file").agg(
         F.count(F.lit(1)).alias("n_stretches"),
         F.sum("n_records").cast("long").alias("n_records"),
@@ -201,7 +201,7 @@ def duplicate_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def manifest_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files present in the landed lines, the manifest, or both."""
     landed = (
-        R.distinct_lines(export_lines(spark, data_dir))
+        export_lines(spark, data_dir).select("file", "line_no").distinct()
         .groupBy("file")
         .agg(F.count(F.lit(1)).alias("n_lines"))
         .withColumn("in_lines", F.lit(True))

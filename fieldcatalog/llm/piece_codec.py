@@ -18,7 +18,7 @@ import codecs
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -216,7 +216,7 @@ class Decoder:
         for byte, i in table.byte_ids.items():
             self.parts[i] = bytes([byte])
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: Iterable[int]) -> str:
         text = b"".join(map(self.parts.__getitem__, ids)).decode("utf-8", "each_byte").replace(SPACE, " ")
         return text[1:] if text[:1] == " " else text
 
@@ -227,20 +227,26 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, TEXTS)
 
 
+@lru_cache(1)
+def _table(model: bytes) -> PieceTable:
+    return PieceTable(model)
+
+
 @lru_cache(1)
 def _encoder(model: bytes) -> Encoder:
-    return Encoder(PieceTable(model))
+    return Encoder(_table(model))
 
 
 @lru_cache(1)
 def _decoder(model: bytes) -> Decoder:
-    return Decoder(PieceTable(model))
+    return Decoder(_table(model))
 
 
-def encode_pieces(df: DataFrame, model: bytes, text: str = "text", key: str = "doc_id") -> DataFrame:
+def encode_pieces(df: DataFrame, model: bytes, text: str = "text", key: str = "doc_id", decoded: bool = False) -> DataFrame:
     """(key, ids) of every row: the ids that the SentencePiece library gives
     for the whole text, then the end id. A null or empty text has the end id
-    only; repeated rows stay."""
+    only; repeated rows stay. With ``decoded``, a column ``text`` holds what
+    the ids spell, decoded in the same task."""
     sent = df.sparkSession.sparkContext.broadcast(model)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,11 +256,15 @@ def encode_pieces(df: DataFrame, model: bytes, text: str = "text", key: str = "d
             found = [encoder.encode(t or "") + end for t in batch.column(1).to_pylist()]
             ends = np.cumsum([0] + [len(x) // 4 for x in found], dtype=np.int32)
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(found))]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], names=[key, "ids"])
+            columns = {key: batch.column(0), "ids": ids}
+            if decoded:
+                spell = _decoder(sent.value).decode
+                columns["text"] = pa.array([spell(array("i", x)) for x in found], pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
         encoder.forget()  # Spark keeps the process for later tasks of any kind
 
     kind = df.schema[key].dataType.simpleString()
-    return df.select(key, text).mapInArrow(encode, f"`{key}` {kind}, ids array<int>")
+    return df.select(key, text).mapInArrow(encode, f"`{key}` {kind}, ids array<int>" + ", text string" * decoded)
 
 
 def decode_pieces(df: DataFrame, model: bytes, key: str = "doc_id") -> DataFrame:
@@ -282,8 +292,7 @@ def model_bytes(folder: str | None = None) -> bytes:
 def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     """Per document its number of ids and the digests of the ids and of the
     text they decode to."""
-    decoded = decode_pieces(encode_pieces(docs, model), model)
-    return decoded.select(
+    return encode_pieces(docs, model, decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

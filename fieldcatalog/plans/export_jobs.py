@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-import time
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,6 @@ from fieldcatalog.session import work_path
 from fieldcatalog.sources.catalog_store import scan_catalog, write_partitioned
 from fieldcatalog.sources.delimited import read_lines_without_header, write_lines_with_header
 from fieldcatalog.sources.tables import read_table
-from fieldcatalog.streaming.sinks import latest_attempts
 
 # Record positions (0-based) of the catalog columns in a 56-field export.
 CATALOG_POSITIONS = {
@@ -282,6 +281,28 @@ def ingest_and_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
 INCREMENTAL_SINCE = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
 
+INGESTED_SCHEMA = (
+    "file string, line_no bigint, seq int, field_code_id string, type_naming string, "
+    "global_naming_field string, logical_name_of_the_field_spa string, "
+    "field_description_spa string, run string, mexico_mark_of_use string"
+)
+
+
+def _committed(spark: SparkSession, state_path: str, folder: str, schema: str) -> DataFrame:
+    """Rows of ``folder`` that committed runs wrote; none before the first run."""
+    try:
+        runs = spark.read.schema("run string").parquet(f"{state_path}/committed_runs")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{state_path}/{folder}").join(runs, "run", "left_semi")
+
+
+def ingested_catalog(spark: SparkSession, state_path: str) -> DataFrame:
+    """Everything that :func:`incremental_ingest` has stored in ``state_path``."""
+    stored = _committed(spark, state_path, "catalog", INGESTED_SCHEMA)
+    return stored.select("run", "file", "line_no", "seq", *CATALOG_COLUMNS)
+
+
 def incremental_ingest(
     spark: SparkSession, data_dir: str, state_path: str, since: dt.datetime
 ) -> DataFrame:
@@ -289,50 +310,41 @@ def incremental_ingest(
     and are not yet recorded as ingested in ``state_path``.
 
     Only new files' lines are repaired. Nothing written earlier is rewritten
-    or deleted: each run writes a new attempt under ``run=<id>``, where the
-    id is a fingerprint of the set of new files, and readers keep the newest
-    attempt of each run, so a run that crashed before recording its files is
-    redone without adding copies. The ingested-file log is written last; a
-    rerun after it skips everything. Files without a manifest row are listed
-    in a skipped-files folder; rejected stretches go to quarantine. Returns
-    this run's rows.
+    or deleted: each run writes its rows and its list of files under its own
+    ``run=<id>``, and last one row that commits the run. Readers see committed
+    runs only, so what a crashed run left behind never counts, whichever files
+    the next run finds. Files without a manifest row are listed in a
+    skipped-files folder; rejected stretches go to quarantine. Returns this
+    run's rows.
     """
-    catalog_path = f"{state_path}/catalog"
-    log_path = f"{state_path}/ingested_files"
     manifest = read_table(spark, data_dir, "export_files")
     lines = export_lines(spark, data_dir)
-    new_files = manifest.where(F.col("received_at") > F.lit(since)).select("file")
-    try:
-        done = spark.read.schema("file string, run string").parquet(log_path).select("file")
-        new_files = new_files.join(done, "file", "left_anti")
-    except AnalysisException:
-        pass  # first run: nothing ingested yet
-    n_new, fingerprint = new_files.agg(
-        F.count(F.lit(1)), F.sum(F.xxhash64("file").cast("decimal(38,0)"))
-    ).first()
-    schema = (
-        "file string, line_no bigint, seq int, field_code_id string, type_naming string, "
-        "global_naming_field string, logical_name_of_the_field_spa string, "
-        "field_description_spa string, run string, mexico_mark_of_use string"
-    )
-    if not n_new:
-        return spark.createDataFrame([], schema).select("file", "line_no", "seq", *CATALOG_COLUMNS)
-    run_id = f"{n_new}-{fingerprint}".replace("-", "m").replace(".", "")
-    attempt = f"run={run_id}/attempt={time.time_ns() // 1000}"
-    lines.select("file").distinct().join(manifest.select("file"), "file", "left_anti").write.parquet(
-        f"{state_path}/skipped_without_manifest/{attempt}"
-    )
-    rep = R.repair(lines.join(new_files, "file", "left_semi"))
-    rep.rejects.write.parquet(f"{state_path}/rejects/{attempt}")
-    rows = catalog_from_records(rep.records)
-    rows.hint("rebalance", "mexico_mark_of_use").write.partitionBy("mexico_mark_of_use").parquet(
-        f"{catalog_path}/{attempt}"
-    )
-    new_files.withColumn("run", F.lit(run_id)).write.mode("append").parquet(log_path)
-    stored = spark.read.schema(schema + ", attempt bigint").parquet(catalog_path).where(
-        F.col("run") == run_id
+    done = _committed(spark, state_path, "ingested_files", "file string, run string")
+    new_files = (
+        manifest.where(F.col("received_at") > F.lit(since))
+        .select("file")
+        .distinct()
+        .join(done, "file", "left_anti")
     )
-    return latest_attempts(stored, "run").select("file", "line_no", "seq", *CATALOG_COLUMNS)
+    run_id = uuid.uuid4().hex
+    if not new_files.isEmpty():
+        run = f"run={run_id}"
+        files_path = f"{state_path}/ingested_files/{run}"
+        new_files.write.parquet(files_path)
+        new_files = spark.read.schema("file string").parquet(files_path)
+        lines.select("file").distinct().join(manifest.select("file"), "file", "left_anti").write.parquet(
+            f"{state_path}/skipped_without_manifest/{run}"
+        )
+        rep = R.repair(lines.join(new_files, "file", "left_semi"))
+        rep.rejects.write.parquet(f"{state_path}/rejects/{run}")
+        catalog_from_records(rep.records).hint("rebalance", "mexico_mark_of_use").write.partitionBy(
+            "mexico_mark_of_use"
+        ).parquet(f"{state_path}/catalog/{run}")
+        # One row in one file: it is there or it isn't.
+        spark.range(1).coalesce(1).select(F.lit(run_id).alias("run")).write.mode("append").parquet(
+            f"{state_path}/committed_runs"
+        )
+    return ingested_catalog(spark, state_path).where(F.col("run") == run_id).drop("run")
 
 
 def incremental_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:

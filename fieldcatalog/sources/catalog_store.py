@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import time
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,16 +45,13 @@ def scan_catalog(
     in catalog column order.
 
     The explicit schema keeps partition values as text ('01' stays '01'), and
-    an empty or missing store reads as zero rows instead of failing
-    inference. Spark stores an empty partition value as its default
+    an empty store reads as zero rows instead of failing inference. A path
+    that does not exist is an error. Spark stores an empty partition value as its default
     partition, so an empty mark comes back null. Finding the newest version
     reads partition values only.
     """
     full = T.StructType(list(schema.fields) + [T.StructField(VERSION, T.LongType(), True)])
-    try:
-        stored = spark.read.schema(full).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    stored = spark.read.schema(full).parquet(path)
     newest = stored.agg(F.max(VERSION)).first()[0]
     if newest is None:
         # No version folders: a plain partitioned dataset (or an empty one).

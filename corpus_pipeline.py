@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldcatalog.llm.decontamination import benchmark_matches
+from fieldcatalog.llm.decontamination import SHORT, benchmark_matches
 from fieldcatalog.llm.line_dedup import without_repeated_lines
 from fieldcatalog.llm.near_duplicates import near_duplicates
 from fieldcatalog.llm.piece_codec import encode_pieces, model_bytes
@@ -40,8 +40,10 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents that hold a passage of the benchmark."""
-    return _without(docs, benchmark_matches(docs, read_table(spark, data_dir, "benchmark")))
+    """Drops documents that hold a passage of the benchmark. Short ones recur
+    by chance, so they count only if the document is nothing else."""
+    found = benchmark_matches(docs, read_table(spark, data_dir, "benchmark"))
+    return _without(docs, found.where((F.col("length") >= SHORT) | F.col("alone")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

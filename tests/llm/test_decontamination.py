@@ -1,7 +1,7 @@
 import random
 
 from fieldcatalog.llm import decontamination
-from fieldcatalog.llm.decontamination import benchmark_matches, benchmark_matches_job, edit_budget
+from fieldcatalog.llm.decontamination import PieceScanner, benchmark_matches, benchmark_matches_job, edit_budget
 from fieldcatalog.llm.shingles import normal_words
 from fieldcatalog.sources.tables import read_table
 from tests.llm.test_edit_distance import table
@@ -36,10 +36,17 @@ def test_edited_passages(spark, monkeypatch):
     assert {(r.doc_id, r.item_id): r.distance for r in benchmark_matches(docs, bench).collect()} == want
 
 
+def test_short_items_in_longer_texts():
+    # Questions and texts made up for the test.
+    scanner = PieceScanner([(1, "What is a noun?"), (2, "noun"), (3, "Who wrote it")])
+    assert scanner.find("Quiz: what is a noun? Nounless.") == [(1, 0, 14, False), (2, 0, 4, False)]
+    assert scanner.find("Nouns: what is a nounless text?") == [] and scanner.find("Who wrote it?") == [(3, 0, 12, True)]
+
+
 def test_odd_rows(spark):
     long_item = "The quick brown fox, it is said, jumps over the lazy dog again"
     docs = [(1, None), (2, ""), (3, "Yes!"), (4, "yes and no"), (5, "a " * 100_000 + long_item.upper()), (5, "a " * 100_000 + long_item.upper()), (6, long_item * 3)]
     docs = spark.createDataFrame([(i, t, 9) for i, t in docs], "doc_id int, text string, item_id int")
     bench = spark.createDataFrame([(1, "yes", 0), (2, None, 0), (3, "", 0), (None, long_item, 0), (4, long_item, 0), (4, long_item, 0)], "item_id int, text string, doc_id int")
-    assert sorted(map(tuple, benchmark_matches(docs, bench).collect())) == [(3, 1, 0), (5, 4, 0), (6, 4, 0)]
+    assert sorted(map(tuple, benchmark_matches(docs, bench).collect())) == [(3, 1, 0, 3, True), (4, 1, 0, 3, False), (5, 4, 0, 60, False), (6, 4, 0, 60, False)]
     assert benchmark_matches(docs.limit(0), bench).count() == benchmark_matches(docs, bench.limit(0)).count() == 0

@@ -47,8 +47,9 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """(doc_id, ids): the token ids of every document."""
-    return encode_pieces(docs, model_bytes())
+    """(doc_id, ids, text): the token ids of every document and the text that
+    they spell."""
+    return encode_pieces(docs, model_bytes(), decoded=True)
 
 
 STAGES = [

@@ -11,8 +11,8 @@ that many records; any other stretch is rejected whole.
 Order-dependent steps run as bounded prefix scans (see ``operators.scan``):
 
 * ``stretch``: number of end lines before a line in its file;
-* ``tildes_before``: number of '~' before a line in its file, so the index
-  of a line's first field inside its stretch is ``tildes_before`` minus the
+* ``delims_before``: number of '~' before a line in its file, so the index
+  of a line's first field inside its stretch is ``delims_before`` minus the
   stretch's first value;
 * ``chars_before``: characters before a line, used to cut text prefixes.
 
@@ -26,6 +26,7 @@ deduplication and the scan, and the lineage is cut.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -39,14 +40,18 @@ WIDTH = 56
 DELIMITER = "~"
 
 
-def _tilde_count(c: Column) -> Column:
-    return F.length(c) - F.length(F.regexp_replace(c, "~", ""))
+def _delimiter_count(c: Column, delimiter: str) -> Column:
+    return F.length(c) - F.length(F.replace(c, F.lit(delimiter), F.lit("")))
 
 
-def end_marker(value: Column, email_pattern: str = EMAIL_PATTERN) -> Column:
-    """True when the last non-empty '~' field, less its first and last
-    character, is an email. Empty lines and lines of only '~' are false."""
-    last = F.substring_index(F.rtrim(value, F.lit(DELIMITER)), DELIMITER, -1)
+def _split(c: Column | str, delimiter: str) -> Column:
+    return F.split(c, re.escape(delimiter), -1)
+
+
+def end_marker(value: Column, email_pattern: str = EMAIL_PATTERN, delimiter: str = DELIMITER) -> Column:
+    """True when the last non-empty field, less its first and last character,
+    is an email. Empty lines and lines of only delimiters are false."""
+    last = F.substring_index(F.rtrim(value, F.lit(delimiter)), delimiter, -1)
     inner = last.substr(F.lit(2), F.length(last) - 2)
     return F.coalesce(inner.rlike(email_pattern), F.lit(False))
 
@@ -67,15 +72,15 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def mark_ends(body: DataFrame, email_pattern: str = EMAIL_PATTERN) -> DataFrame:
-    return body.withColumn("is_end", end_marker(F.col("value"), email_pattern))
+def mark_ends(body: DataFrame, email_pattern: str = EMAIL_PATTERN, delimiter: str = DELIMITER) -> DataFrame:
+    return body.withColumn("is_end", end_marker(F.col("value"), email_pattern, delimiter))
 
 
 def annotate_lines(
-    lines: DataFrame, email_pattern: str = EMAIL_PATTERN
+    lines: DataFrame, email_pattern: str = EMAIL_PATTERN, delimiter: str = DELIMITER
 ) -> tuple[DataFrame, DataFrame]:
-    """(headers, body) where body lines carry ``is_end``, ``tildes`` and the
-    per-file prefix values ``stretch``, ``tildes_before`` and
+    """(headers, body) where body lines carry ``is_end``, ``delims`` and the
+    per-file prefix values ``stretch``, ``delims_before`` and
     ``chars_before``.
 
     One scan over all distinct lines of a file also counts the lines before
@@ -89,12 +94,12 @@ def annotate_lines(
     """
     d = distinct_lines(lines)
     marked = (
-        mark_ends(d, email_pattern)
-        .withColumn("tildes", _tilde_count(F.col("value")))
+        mark_ends(d, email_pattern, delimiter)
+        .withColumn("delims", _delimiter_count(F.col("value"), delimiter))
         .withColumn("_one", F.lit(1).cast("long"))
         .withColumn("_end", F.col("is_end").cast("long"))
         .withColumn("_len", F.length("value").cast("long"))
-        .withColumn("_t", F.col("tildes").cast("long"))
+        .withColumn("_t", F.col("delims").cast("long"))
         .withColumn("_own", F.struct("line_no", (F.col("_t") + F.col("_end")).alias("fields_before")))
     )
     scanned = exclusive_scan(
@@ -104,7 +109,7 @@ def annotate_lines(
         {
             "_before": ("_one", "sum"),
             "stretch": ("_end", "sum"),
-            "tildes_before": ("_t", "sum"),
+            "delims_before": ("_t", "sum"),
             "chars_before": ("_len", "sum"),
             "_first": ("_own", "min"),
         },
@@ -129,8 +134,8 @@ def stretch_stats(annotated: DataFrame, width: int = WIDTH) -> DataFrame:
         F.min("line_no").alias("line_no"),
         F.max("line_no").alias("last_line_no"),
         F.count(F.lit(1)).cast("int").alias("n_lines"),
-        (F.sum("tildes") + 1).cast("int").alias("n_fields"),
-        F.min("tildes_before").alias("tildes0"),
+        (F.sum("delims") + 1).cast("int").alias("n_fields"),
+        F.min("delims_before").alias("delims0"),
         F.min("chars_before").alias("chars0"),
     )
     accepted = (F.col("n_fields") % width) == 0
@@ -148,55 +153,59 @@ class Repaired:
     stretches: DataFrame  # stretch_stats
     records: DataFrame  # file, line_no, seq, fields
     rejects: DataFrame  # file, line_no, n_lines, n_fields
+    delimiter: str = DELIMITER
 
 
-def repair(lines: DataFrame, width: int = WIDTH, email_pattern: str = EMAIL_PATTERN) -> Repaired:
-    """Record-scope repair of export lines into ``width``-field records."""
-    headers, annotated = annotate_lines(lines, email_pattern)
+def repair(
+    lines: DataFrame, width: int = WIDTH, email_pattern: str = EMAIL_PATTERN, delimiter: str = DELIMITER
+) -> Repaired:
+    """Record-scope repair of export lines into ``width``-field records.
+    ``delimiter`` is the single character between fields."""
+    headers, annotated = annotate_lines(lines, email_pattern, delimiter)
     stats = stretch_stats(annotated, width)
     joined = annotated.join(
         stats.select(
             "file", "stretch", F.col("line_no").alias("first_line_no"), "n_fields",
-            "n_lines", "rejected", "tildes0", "chars0",
+            "n_lines", "rejected", "delims0", "chars0",
         ),
         ["file", "stretch"],
     )
-    records = _assemble(joined.where(~F.col("rejected")), width)
+    records = _assemble(joined.where(~F.col("rejected")), width, delimiter)
     rejects = stats.where("rejected").select("file", "line_no", "n_lines", "n_fields")
-    return Repaired(headers, joined, stats, records, rejects)
+    return Repaired(headers, joined, stats, records, rejects, delimiter)
 
 
-def _assemble(lines: DataFrame, width: int) -> DataFrame:
+def _assemble(lines: DataFrame, width: int, delimiter: str) -> DataFrame:
     """Cut accepted stretches into records.
 
     A line's fragments (its '~'-separated pieces) have field indexes
-    ``base .. base + tildes`` inside the stretch. For every record ``seq``
+    ``base .. base + delims`` inside the stretch. For every record ``seq``
     the line overlaps, the overlapping fragments are re-joined with '~';
     the pieces of one record, glued in line order with nothing between,
     are exactly that record's text.
     """
-    base = F.col("tildes_before") - F.col("tildes0")
-    frags = F.split(F.col("value"), DELIMITER, -1)
+    base = F.col("delims_before") - F.col("delims0")
+    frags = _split("value", delimiter)
     pieces = lines.select(
         "file",
         "stretch",
         F.col("first_line_no"),
         "line_no",
         base.alias("base"),
-        "tildes",
+        "delims",
         frags.alias("frags"),
     ).withColumn(
         "seq",
         F.explode(
             F.sequence(
-                F.floor(F.col("base") / width), F.floor((F.col("base") + F.col("tildes")) / width)
+                F.floor(F.col("base") / width), F.floor((F.col("base") + F.col("delims")) / width)
             )
         ),
     )
     lo = F.greatest(F.col("seq") * width, F.col("base")) - F.col("base")
-    hi = F.least(F.col("seq") * width + (width - 1), F.col("base") + F.col("tildes")) - F.col("base")
+    hi = F.least(F.col("seq") * width + (width - 1), F.col("base") + F.col("delims")) - F.col("base")
     pieces = pieces.withColumn(
-        "piece", F.array_join(F.slice("frags", (lo + 1).cast("int"), (hi - lo + 1).cast("int")), DELIMITER)
+        "piece", F.array_join(F.slice("frags", (lo + 1).cast("int"), (hi - lo + 1).cast("int")), delimiter)
     )
     grouped = pieces.groupBy("file", "stretch", "seq").agg(
         F.min("first_line_no").alias("line_no"),
@@ -207,14 +216,14 @@ def _assemble(lines: DataFrame, width: int) -> DataFrame:
         "file",
         "line_no",
         F.col("seq").cast("int").alias("seq"),
-        F.split(text, DELIMITER, -1).alias("fields"),
+        _split(text, delimiter).alias("fields"),
     )
 
 
-def reassemble(lines: DataFrame, email_pattern: str = EMAIL_PATTERN) -> DataFrame:
+def reassemble(lines: DataFrame, email_pattern: str = EMAIL_PATTERN, delimiter: str = DELIMITER) -> DataFrame:
     """One row per stretch with its glued text: file, line_no (first line),
     last_line_no, n_lines, record."""
-    _, annotated = annotate_lines(lines, email_pattern)
+    _, annotated = annotate_lines(lines, email_pattern, delimiter)
     return (
         annotated.groupBy("file", "stretch")
         .agg(
@@ -233,13 +242,13 @@ def reassemble(lines: DataFrame, email_pattern: str = EMAIL_PATTERN) -> DataFram
     )
 
 
-def split_record_fields(stretches: DataFrame) -> DataFrame:
+def split_record_fields(stretches: DataFrame, delimiter: str = DELIMITER) -> DataFrame:
     """One row per field of every glued stretch text (1-based
     ``field_index``)."""
     return stretches.select(
         "file",
         "line_no",
-        F.posexplode(F.split("record", DELIMITER, -1)).alias("pos", "value"),
+        F.posexplode(_split("record", delimiter)).alias("pos", "value"),
     ).select("file", "line_no", (F.col("pos") + 1).cast("int").alias("field_index"), "value")
 
 
@@ -253,8 +262,8 @@ def stretch_fields(repaired: Repaired) -> DataFrame:
         "stretch",
         "first_line_no",
         "line_no",
-        (F.col("tildes_before") - F.col("tildes0")).alias("base"),
-        F.posexplode(F.split("value", DELIMITER, -1)).alias("j", "fragment"),
+        (F.col("delims_before") - F.col("delims0")).alias("base"),
+        F.posexplode(_split("value", repaired.delimiter)).alias("j", "fragment"),
     )
     return (
         lines.groupBy("file", "stretch", (F.col("base") + F.col("j") + 1).alias("field_index"))
@@ -298,10 +307,10 @@ def reject_report(repaired: Repaired, prefix_chars: int = 200) -> DataFrame:
     )
 
 
-def normalize_header_names(headers: DataFrame) -> DataFrame:
+def normalize_header_names(headers: DataFrame, delimiter: str = DELIMITER) -> DataFrame:
     """file, position (1-based), column_name of every file's header: trailing
-    '~' removed, split on '~', lowercased, whitespace and hyphens to '_'."""
-    names = F.split(F.rtrim(F.col("header"), F.lit(DELIMITER)), DELIMITER, -1)
+    delimiters removed, split, lowercased, whitespace and hyphens to '_'."""
+    names = _split(F.rtrim(F.col("header"), F.lit(delimiter)), delimiter)
     return headers.select("file", F.posexplode(names).alias("pos", "name")).select(
         "file",
         (F.col("pos") + 1).cast("int").alias("position"),
@@ -309,7 +318,9 @@ def normalize_header_names(headers: DataFrame) -> DataFrame:
     )
 
 
-def repair_file_scope(lines: DataFrame, width: int = WIDTH, email_pattern: str = EMAIL_PATTERN):
+def repair_file_scope(
+    lines: DataFrame, width: int = WIDTH, email_pattern: str = EMAIL_PATTERN, delimiter: str = DELIMITER
+) -> tuple[DataFrame, DataFrame]:
     """Whole-file field count: every end line gets one extra '~', all body
     lines of a file are glued and split, trailing empty fields of the file
     are dropped, and the fields are cut into groups of ``width``; a short
@@ -320,18 +331,18 @@ def repair_file_scope(lines: DataFrame, width: int = WIDTH, email_pattern: str =
     line scan), and whether a group ends before the file's last non-empty
     field comes from a second scan in reverse line order.
     """
-    _, body = annotate_lines(lines, email_pattern)
-    eff = F.when(F.col("is_end"), F.concat("value", F.lit(DELIMITER))).otherwise(F.col("value"))
-    trimmed = F.rtrim(F.col("eff"), F.lit(DELIMITER))
+    _, body = annotate_lines(lines, email_pattern, delimiter)
+    eff = F.when(F.col("is_end"), F.concat("value", F.lit(delimiter))).otherwise(F.col("value"))
+    trimmed = F.rtrim(F.col("eff"), F.lit(delimiter))
     lines_fs = (
         body.withColumn("eff", eff)
-        .withColumn("_t", (F.col("tildes") + F.col("is_end").cast("int")).cast("long"))
-        .withColumn("base", F.col("tildes_before") + F.col("stretch") - F.col("header_fields"))
-        .withColumn("_last", F.when(trimmed != "", F.col("base") + _tilde_count(trimmed)))
+        .withColumn("_t", (F.col("delims") + F.col("is_end").cast("int")).cast("long"))
+        .withColumn("base", F.col("delims_before") + F.col("stretch") - F.col("header_fields"))
+        .withColumn("_last", F.when(trimmed != "", F.col("base") + _delimiter_count(trimmed, delimiter)))
         .withColumn("_neg", -F.col("line_no"))
     )
     scanned = exclusive_scan(lines_fs, ["file"], "_neg", {"_later": ("_last", "max")})
-    frags = F.split(F.col("eff"), DELIMITER, -1)
+    frags = _split("eff", delimiter)
     pieces = scanned.select(
         "file", "line_no", "base", "_t", frags.alias("frags"),
         F.greatest("_last", "_later").alias("_file_last"),
@@ -341,7 +352,7 @@ def repair_file_scope(lines: DataFrame, width: int = WIDTH, email_pattern: str =
     lo = F.greatest(F.col("seq") * width, F.col("base")) - F.col("base")
     hi = F.least(F.col("seq") * width + (width - 1), F.col("base") + F.col("_t")) - F.col("base")
     pieces = pieces.withColumn(
-        "piece", F.array_join(F.slice("frags", (lo + 1).cast("int"), (hi - lo + 1).cast("int")), DELIMITER)
+        "piece", F.array_join(F.slice("frags", (lo + 1).cast("int"), (hi - lo + 1).cast("int")), delimiter)
     )
     grouped = pieces.groupBy("file", "seq").agg(
         F.array_sort(F.collect_list(F.struct("line_no", "piece"))).alias("parts"),
@@ -352,7 +363,7 @@ def repair_file_scope(lines: DataFrame, width: int = WIDTH, email_pattern: str =
     groups = grouped.where(F.col("_file_last") >= start).select(
         "file",
         F.col("seq").cast("long").alias("seq"),
-        F.split(text, DELIMITER, -1).alias("fields"),
+        _split(text, delimiter).alias("fields"),
         (F.col("_file_last") - start + 1).alias("_n"),
     )
     full = F.col("_n") >= width

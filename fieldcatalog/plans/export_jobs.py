@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from fieldcatalog.functions.text import type_suffix
 from fieldcatalog.operators import repair as R
-from fieldcatalog.operators.catalog import CATALOG_COLUMNS
+from fieldcatalog.operators.catalog import CATALOG_COLUMNS, project_catalog
 from fieldcatalog.operators.search import search_top_k
 from fieldcatalog.session import work_path
 from fieldcatalog.sources.catalog_store import scan_catalog, write_partitioned
 from fieldcatalog.sources.delimited import read_lines_without_header, write_lines_with_header
+from fieldcatalog.sources.lines import scan_lines
+from fieldcatalog.sources.schema_file import load_schema
 from fieldcatalog.sources.tables import read_table
 
 # Record positions (0-based) of the catalog columns in a 56-field export.
@@ -247,21 +249,29 @@ def catalog_from_records(records: DataFrame) -> DataFrame:
     )
 
 
+def ingest_lines(
+    lines: DataFrame, columns: list[str], path: str, delimiter: str = R.DELIMITER
+) -> None:
+    """Repair export lines, bind their records to the named columns, and
+    replace the stored catalog at ``path`` with six of them. Stretches that
+    can't be repaired are written to a quarantine folder."""
+    rep = R.repair(lines, width=len(columns), delimiter=delimiter)
+    _quarantine(lines.sparkSession, rep.rejects, "ingest-rejects")
+    write_partitioned(project_catalog(bind_records(rep.records, columns)), path)
+
+
 def ingest(spark: SparkSession, data_dir: str, path: str) -> None:
-    """Repair the exports, bind them to the schema, and replace the stored
-    catalog at ``path`` with their six catalog columns."""
-    rep = R.repair(export_lines(spark, data_dir))
-    _quarantine(spark, rep.rejects, "ingest-rejects")
-    bound = bind_records(rep.records, schema_columns(spark, data_dir))
-    catalog = bound.select(
-        "field_code_id",
-        "mexico_mark_of_use",
-        type_suffix("global_naming_field").alias("type_naming"),
-        "global_naming_field",
-        "logical_name_of_the_field_spa",
-        "field_description_spa",
-    )
-    write_partitioned(catalog, path)
+    """Ingest the table of export lines into the stored catalog at ``path``."""
+    ingest_lines(export_lines(spark, data_dir), schema_columns(spark, data_dir), path)
+
+
+def ingest_text_exports(
+    spark: SparkSession, folder: str, schema_file: str, path: str, delimiter: str = R.DELIMITER
+) -> None:
+    """Ingest every text file in ``folder`` and the folders in it into the
+    stored catalog at ``path``. The JSON file ``schema_file`` names the columns
+    of a record, in order."""
+    ingest_lines(scan_lines(spark, folder), load_schema(spark, schema_file).fieldNames(), path, delimiter)
 
 
 def ingest_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Finding all close pairs among rows that share keys.
+"""Finding the classes that close pairs connect, among rows that share keys.
 
 Groups of rows with one key can be large, and most pairs in them alike, so
 pairs are not listed in full. In a small group every pair is compared. In a
@@ -6,32 +6,39 @@ large one every row is compared with the group's center, the row with the most
 company over all its groups. A row that isn't close to the center may still be
 close to another row, but then both differ from the center in nearly the same
 way. The comparison therefore gives the rows new keys that describe how they
-differ, and the search goes on among them until no keys are shared.
+differ, and the search goes on among them. Keys that only rows of one class
+have can't connect anything more, so the search ends once no others are left.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldcatalog.operators.components import component_labels
 from fieldcatalog.session import materialize
 
 SMALL = 32
 
 
-def shared_keys(members: DataFrame) -> DataFrame:
-    """(key, id, size): the members whose key at least two ids have."""
-    sizes = members.groupBy("key").agg(F.count("id").alias("size"), F.min("id").alias("_low"), F.max("id").alias("_high"))
+def shared_keys(members: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    """(key, id, label, size): the members whose key rows of at least two
+    classes have. Without ``labels`` (id, label) every id is a class."""
+    if labels is None:
+        members = members.select("key", "id", F.col("id").alias("label"))
+    else:
+        members = members.join(labels, "id", "left").select("key", "id", F.coalesce("label", "id").alias("label"))
+    sizes = members.groupBy("key").agg(F.count("id").alias("size"), F.min("label").alias("_low"), F.max("label").alias("_high"))
     return members.join(sizes.where("_low < _high").select("key", "size"), "key")
 
 
 def candidate_pairs(shared: DataFrame) -> DataFrame:
     """(a, b, centered): the pairs to compare; b is a center if ``centered``."""
-    small = shared.where(F.col("size") <= SMALL).select("key", "id")
-    pairs = small.join(small.select("key", F.col("id").alias("b")), "key").where("id < b").select(F.col("id").alias("a"), "b", F.lit(False).alias("centered"))
+    small = shared.where(F.col("size") <= SMALL).select("key", "id", "label")
+    others = small.select("key", F.col("id").alias("b"), F.col("label").alias("_other"))
+    pairs = small.join(others, "key").where("id < b and label != _other").select(F.col("id").alias("a"), "b", F.lit(False).alias("centered"))
     large = shared.where(F.col("size") > SMALL)
     company = large.groupBy("id").agg(F.sum("size").alias("company"))
     centers = large.join(company, "id").groupBy("key").agg(F.min(F.struct(-F.col("company"), "id"))["id"].alias("b"))
@@ -39,17 +46,19 @@ def candidate_pairs(shared: DataFrame) -> DataFrame:
     return pairs.union(centered).groupBy("a", "b").agg(F.max("centered").alias("centered"))
 
 
-def close_pairs(shared: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """(a, b) of pairs that connect all close rows.
+def close_classes(shared: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(id, label): the classes that chains of close pairs connect, without
+    rows that no pair has.
 
     ``shared`` comes from :func:`shared_keys`. ``compare`` takes (a, b,
     centered) and returns (a, b, close, keys), where ``keys`` tell how a
     differs from its center.
     """
-    found = []
+    labels = shared.select("id", "label").limit(0)
     while not shared.isEmpty():
         compared = materialize(compare(candidate_pairs(shared)), "compared")
-        found.append(compared.where("close").select("a", "b"))
+        known = labels.select(F.col("id").alias("a"), F.col("label").alias("b"))
+        labels = component_labels(known.union(compared.where("close").select("a", "b")))
         again = compared.select(F.explode("keys").alias("key"), F.col("a").alias("id")).distinct()
-        shared = materialize(shared_keys(again), "shared")
-    return reduce(DataFrame.union, found) if found else shared.select(F.col("id").alias("a"), F.col("id").alias("b"))
+        shared = materialize(shared_keys(again, labels), "shared")
+    return labels

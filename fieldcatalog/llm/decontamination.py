@@ -59,7 +59,7 @@ class PieceScanner:
         nothing else) of the items that the text holds."""
         text = " ".join(normal_words(text))
         found: dict[int, int] = {}
-        checked: dict[int, int] = {}
+        checked: set[tuple[int, int]] = set()
         if not self.empty:
             for end, (size, places) in self.automaton.iter(text):
                 for number, start in places:
@@ -69,12 +69,15 @@ class PieceScanner:
                         if text[max(0, first - 1) : first] in ("", " ") and text[end + 1 : end + 2] in ("", " "):
                             found[number] = 0
                         continue
-                    # Hits of one passage follow each other: look at it once.
-                    if found.get(number) == 0 or checked.get(number, -1) >= first:
-                        continue
+                    # A passage starts up to ``most`` characters from where a hit
+                    # suggests. Hits that suggest nearly the same start share one look.
                     most = edit_budget(item)
-                    distance, _ = closest_match(item, text[max(0, first - most) : first + len(item) + 2 * most])
-                    checked[number] = first + most
+                    look = first // (most + 1)
+                    if found.get(number) == 0 or (number, look) in checked:
+                        continue
+                    checked.add((number, look))
+                    low = look * (most + 1) - most
+                    distance, _ = closest_match(item, text[max(0, low) : low + len(item) + 4 * most])
                     if distance <= most:
                         found[number] = min(distance, found.get(number, distance))
         return [(self.items[k][0], distance, len(self.items[k][1]), text == self.items[k][1]) for k, distance in sorted(found.items())]

@@ -6,7 +6,7 @@ large one every row is compared with the group's center, the row with the most
 company over all its groups. A row that isn't close to the center may still be
 close to another row, but then both differ from the center in nearly the same
 way. The comparison therefore gives the rows new keys that describe how they
-differ, and the search goes on among them. Keys that only rows of one class
+differ from this center, and the search goes on among them. Keys that only rows of one class
 have can't connect anything more, so the search ends once no others are left.
 """
 
@@ -59,6 +59,15 @@ def close_classes(shared: DataFrame, compare: Callable[[DataFrame], DataFrame])
         compared = materialize(compare(candidate_pairs(shared)), "compared")
         known = labels.select(F.col("id").alias("a"), F.col("label").alias("b"))
         labels = component_labels(known.union(compared.where("close").select("a", "b")))
-        again = compared.select(F.explode("keys").alias("key"), F.col("a").alias("id")).distinct()
+        again = _apart(compared.where("size(keys) > 0"), labels).select(F.explode("keys").alias("key"), F.col("a").alias("id")).distinct()
         shared = materialize(shared_keys(again, labels), "shared")
     return labels
+
+
+def _apart(compared: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows compared with centers that aren't in one class with all their
+    rows; around the others, nothing is left to connect."""
+    label = lambda side: labels.select(F.col("id").alias(side), F.col("label").alias(f"_{side}"))
+    sides = compared.select("a", "b").join(label("a"), "a", "left").join(label("b"), "b", "left")
+    open_centers = sides.where(F.coalesce("_a", "a") != F.coalesce("_b", "b")).select("b").distinct()
+    return compared.join(open_centers, "b", "left_semi")

@@ -36,6 +36,24 @@ def test_edited_passages(spark, monkeypatch):
     assert {(r.doc_id, r.item_id): r.distance for r in benchmark_matches(docs, bench).collect()} == want
 
 
+def test_items_that_repeat_words():
+    # Items and texts made up for the test, from so few words that pieces are found in many places.
+    rng = random.Random(9)
+    words = ["la", "ti", "tion", "er", "re"]
+    for _ in range(400):
+        item = " ".join(rng.choices(words, k=rng.randrange(14, 40)))
+        passage = list(item)
+        for _ in range(rng.randrange(edit_budget(item) + 3)):
+            k = rng.randrange(len(passage))
+            passage[k : k + rng.randrange(2)] = rng.choices("aeirt", k=rng.randrange(2))
+        text = " ".join([*rng.choices(words, k=rng.randrange(30)), "".join(passage), *rng.choices(words, k=rng.randrange(30))])
+        text = " ".join(normal_words(text))
+        want = min(table(item, text, True))
+        found = PieceScanner([(1, item)]).find(text)
+        if len(item) >= decontamination.SHORT:
+            assert [x[1] for x in found] == [want] * (want <= edit_budget(item))
+
+
 def test_short_items_in_longer_texts():
     # Questions and texts made up for the test.
     scanner = PieceScanner([(1, "What is a noun?"), (2, "noun"), (3, "Who wrote it")])

@@ -23,13 +23,11 @@ from fieldcatalog.session import materialize
 SMALL = 32
 
 
-def shared_keys(members: DataFrame, labels: DataFrame | None = None) -> DataFrame:
-    """(key, id, label, size): the members whose key rows of at least two
-    classes have. Without ``labels`` (id, label) every id is a class."""
-    if labels is None:
-        members = members.select("key", "id", F.col("id").alias("label"))
-    else:
-        members = members.join(labels, "id", "left").select("key", "id", F.coalesce("label", "id").alias("label"))
+def shared_keys(members: DataFrame) -> DataFrame:
+    """(key, id, label, size): the members (key, id, label) whose key rows of at
+    least two classes have. Without a ``label``, every id is a class."""
+    if "label" not in members.columns:
+        members = members.withColumn("label", F.col("id"))
     sizes = members.groupBy("key").agg(F.count("id").alias("size"), F.min("label").alias("_low"), F.max("label").alias("_high"))
     return members.join(sizes.where("_low < _high").select("key", "size"), "key")
 
@@ -59,15 +57,16 @@ def close_classes(shared: DataFrame, compare: Callable[[DataFrame], DataFrame])
         compared = materialize(compare(candidate_pairs(shared)), "compared")
         known = labels.select(F.col("id").alias("a"), F.col("label").alias("b"))
         labels = component_labels(known.union(compared.where("close").select("a", "b")))
-        again = _apart(compared.where("size(keys) > 0"), labels).select(F.explode("keys").alias("key"), F.col("a").alias("id")).distinct()
-        shared = materialize(shared_keys(again, labels), "shared")
+        again = _apart(compared.where("size(keys) > 0"), labels).select(F.explode("keys").alias("key"), F.col("a").alias("id"), "label").distinct()
+        shared = materialize(shared_keys(again), "shared")
     return labels
 
 
 def _apart(compared: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows compared with centers that aren't in one class with all their
-    rows; around the others, nothing is left to connect."""
-    label = lambda side: labels.select(F.col("id").alias(side), F.col("label").alias(f"_{side}"))
-    sides = compared.select("a", "b").join(label("a"), "a", "left").join(label("b"), "b", "left")
-    open_centers = sides.where(F.coalesce("_a", "a") != F.coalesce("_b", "b")).select("b").distinct()
-    return compared.join(open_centers, "b", "left_semi")
+    """(a, label, keys) of the rows compared with centers that aren't in one
+    class with all their rows; around the others, nothing is left to connect."""
+    known = lambda side: labels.select(F.col("id").alias(side), F.col("label").alias(f"_{side}"))
+    sides = compared.join(known("a"), "a", "left").join(known("b"), "b", "left")
+    sides = sides.select("a", "b", "keys", F.coalesce("_a", "a").alias("label"), F.coalesce("_b", "b").alias("_center"))
+    open_centers = sides.where("label != _center").select("b").distinct()
+    return sides.join(open_centers, "b", "left_semi").select("a", "label", "keys")

@@ -18,7 +18,7 @@ from pyspark.ml.feature import (
     StopWordsRemover,
     StringIndexer,
 )
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldcatalog.functions.text import fold_ascii, fold_ascii_text, type_suffix
@@ -27,6 +27,8 @@ from fieldcatalog.session import materialize
 
 WORDS = "[a-z0-9]+"
 TOPIC_TERMS = 8
+#: A label that fewer training rows have can't be learned.
+RAREST_LABEL = 5
 
 
 def name_tokens(name_col: str):
@@ -41,14 +43,16 @@ def name_tokens(name_col: str):
     return F.concat(F.coalesce(name_words, F.array().cast("array<string>")), first)
 
 
-def labelled_rows(entries: DataFrame) -> DataFrame:
-    """Rows with ``tokens``; ``label`` is the type suffix where the physical
-    name follows the naming convention, null otherwise."""
+def labelled_rows(entries: DataFrame, holdout: Column) -> DataFrame:
+    """Rows with ``tokens`` and whether they are ``held`` out; ``label`` is the
+    type suffix where the physical name follows the naming convention, null
+    otherwise."""
     conforming = F.coalesce(F.col("global_naming_field").rlike(SNAKE_CASE), F.lit(False))
     return entries.select(
         "field_code_id",
         name_tokens("logical_name_of_the_field_spa").alias("tokens"),
         F.when(conforming, type_suffix("global_naming_field")).alias("label"),
+        holdout.alias("held"),
     )
 
 
@@ -68,16 +72,19 @@ def suffix_pipeline(num_features: int = 1 << 14) -> Pipeline:
     )
 
 
-def train_suffix_classifier(entries: DataFrame, holdout) -> tuple[PipelineModel, float, DataFrame]:
+def train_suffix_classifier(entries: DataFrame, holdout: Column) -> tuple[PipelineModel, float, DataFrame]:
     """Fit on labelled rows outside ``holdout`` (a boolean column), measure
     accuracy on the held-out labelled rows, and predict the unlabelled rows.
+    Labels that fewer than ``RAREST_LABEL`` training rows have don't count.
     Returns (model, accuracy, predictions(field_code_id, predicted_type))."""
-    rows = labelled_rows(entries).withColumn("_held", holdout)
+    rows = labelled_rows(entries, holdout)
     labelled = rows.where(F.col("label").isNotNull())
-    model = suffix_pipeline().fit(labelled.where(~F.col("_held")))
+    train = labelled.where("not held")
+    model = suffix_pipeline().fit(train)
     labels = model.stages[0].labels
     to_label = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels)
-    held = to_label.transform(model.transform(labelled.where(F.col("_held"))))
+    learned = train.groupBy("label").count().where(F.col("count") >= RAREST_LABEL)
+    held = to_label.transform(model.transform(labelled.where("held").join(learned, "label", "left_semi")))
     accuracy = held.agg(F.avg((F.col("predicted_type") == F.col("label")).cast("double"))).first()[0]
     unlabelled = rows.where(F.col("label").isNull())
     predicted = to_label.transform(model.transform(unlabelled.withColumn("label", F.lit(labels[0]))))

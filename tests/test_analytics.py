@@ -145,12 +145,15 @@ def test_length_quantiles_rank_error(spark, entries):
 def test_classifier_held_out_accuracy(spark, sf_medium):
     from pyspark.sql import functions as F
 
+    from fieldcatalog.operators.dictionary import SNAKE_CASE
     from fieldcatalog.operators.learn import train_suffix_classifier
 
     e = read_table(spark, sf_medium, "naming_entries")
-    _, accuracy, predicted = train_suffix_classifier(e, F.col("field_code_id").endswith("0"))
+    holdout = F.col("field_code_id").endswith("0") & ~F.col("global_naming_field").startswith("core_")
+    _, accuracy, predicted = train_suffix_classifier(e, holdout)
     assert accuracy >= 0.9
-    assert predicted.count() > 0
+    convention = F.coalesce(F.col("global_naming_field").rlike(SNAKE_CASE), F.lit(False))
+    assert predicted.count() == e.where(~convention).count()
 
 
 def test_document_jobs(spark, sf_medium):

@@ -287,3 +287,50 @@ def description_term_frequency(entries: DataFrame) -> DataFrame:
         .groupBy("term")
         .agg(F.sum("r").cast("long").alias("n_rows"), F.sum("o").cast("long").alias("n_occurrences"))
     )
+
+
+#: Schema types of the storage formats that have no parameters.
+FORMAT_TYPES = {
+    "STRING": "string",
+    "DATE": "date",
+    "INT32": "integer",
+    "INT64": "long",
+    "TIMESTAMP_MILLIS": "timestamp",
+    "BINARY": "binary",
+}
+DECIMAL = r"^DECIMAL\(([0-9]{1,2}),([0-9]{1,2})\)\z"
+
+
+def format_type(c: Column) -> Column:
+    """Schema type of a storage format; null if it is none that is known."""
+    precision, scale = (F.regexp_extract(c, DECIMAL, k).try_cast("int") for k in (1, 2))
+    decimal = F.when(
+        precision.between(1, 38) & (scale <= precision), F.format_string("decimal(%d,%d)", precision, scale)
+    )
+    plain = F.coalesce(*[F.when(c == name, F.lit(kind)) for name, kind in FORMAT_TYPES.items()])
+    return F.coalesce(plain, decimal)
+
+
+def country_columns(entries: DataFrame) -> DataFrame:
+    """Columns that each country uses: country, column_name, data_type and the
+    formats noted for it. Only names that follow the naming convention and
+    marks of exactly 'YES' count. Without one single known format, the type is null."""
+    name, fmt = F.col("global_naming_field"), F.col("format_parquet")
+    uses = entries.where(name.rlike(SNAKE_CASE)).select(
+        name.alias("column_name"),
+        F.inline(F.array(*[
+            F.struct(
+                F.lit(c).alias("country"),
+                F.col(f"{c}_mark_of_use").alias("mark"),
+                F.col(f"{c}_format_hdfs_parquet").alias("format_parquet"),
+            )
+            for c in COUNTRIES
+        ])),
+    )
+    formats = F.sort_array(F.collect_set(F.when(fmt != "", fmt)))
+    return (
+        uses.where("mark = 'YES'")
+        .groupBy("country", "column_name")
+        .agg(formats.alias("formats"))
+        .select("country", "column_name", F.when(F.size("formats") == 1, format_type(F.get("formats", F.lit(0)))).alias("data_type"), "formats")
+    )

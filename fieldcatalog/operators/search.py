@@ -136,16 +136,29 @@ def catalog_order(prefix: str = "") -> list[Column]:
     ]
 
 
-def order_results(catalog: DataFrame, name: str = "position") -> DataFrame:
-    """Every row in catalog order with a 1-based position, numbered by a
-    distributed sort (no single-task window)."""
-    return number_rows(catalog, catalog_order(), name).select(
-        *CATALOG_COLUMNS, F.col(name).cast("long").alias(name)
+def order_results(
+    df: DataFrame,
+    name: str = "position",
+    order: Sequence[Column] | None = None,
+    columns: Sequence[str] = CATALOG_COLUMNS,
+) -> DataFrame:
+    """``columns`` of every row with its 1-based position in ``order``
+    (default: catalog order), numbered by a distributed sort (no single-task
+    window)."""
+    return number_rows(df, list(order or catalog_order()), name).select(
+        *columns, F.col(name).cast("long").alias(name)
     )
 
 
-def top_k(catalog: DataFrame, k: int = 100, name: str = "rank") -> DataFrame:
-    """The first ``k`` rows in catalog order, values uncut, ranked 1..k.
+def top_k(
+    df: DataFrame,
+    k: int = 100,
+    name: str = "rank",
+    order: Sequence[Column] | None = None,
+    columns: Sequence[str] = CATALOG_COLUMNS,
+) -> DataFrame:
+    """``columns`` of the first ``k`` rows in ``order`` (default: catalog
+    order), values uncut, ranked 1..k.
 
     ``orderBy().limit()`` plans as a per-partition top-k merged into one
     bounded list (TakeOrderedAndProject), so at most ``k`` rows per task move.
@@ -153,10 +166,12 @@ def top_k(catalog: DataFrame, k: int = 100, name: str = "rank") -> DataFrame:
     """
     if k < 0:
         raise ValueError("k must not be negative")
-    firsts = catalog.orderBy(*catalog_order()).limit(k)
-    return firsts.select(
-        *CATALOG_COLUMNS,
-        F.row_number().over(Window.orderBy(*catalog_order())).alias(name),
+    order = list(order or catalog_order())
+    return (
+        df.orderBy(*order)
+        .limit(k)
+        .withColumn(name, F.row_number().over(Window.orderBy(*order)))
+        .select(*columns, name)
     )
 
 

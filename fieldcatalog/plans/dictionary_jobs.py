@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcatalog.operators import dictionary as D
-from fieldcatalog.session import work_path
+from fieldcatalog.operators.catalog import COUNTRIES
+from fieldcatalog.operators.translation import learn_translations, suggest_names, translation_accuracy
+from fieldcatalog.session import materialize, work_path
 from fieldcatalog.sources.delimited import (
     join_fields,
     read_lines_without_header,
     write_lines_with_header,
 )
+from fieldcatalog.sources.schema_file import write_schemas
 from fieldcatalog.sources.tables import read_table
 
 
@@ -103,6 +106,27 @@ def description_term_frequency_job(spark: SparkSession, data_dir: str) -> DataFr
     return D.description_term_frequency(entries(spark, data_dir))
 
 
+def country_table_schemas_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed columns that each country uses. Also writes a JSON schema file for
+    each country, and the columns without a type to a folder of their own."""
+    columns = materialize(D.country_columns(entries(spark, data_dir)), "country-columns")
+    typed = columns.where("data_type is not null").withColumnRenamed("country", "owner")
+    write_schemas(typed, COUNTRIES, work_path(spark, "country-schemas"))
+    columns.where("data_type is null").write.json(work_path(spark, "untyped-columns"))
+    return columns
+
+
+def suggest_english_names_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """English names for the fields that have only a Spanish one. The learned
+    word translations and their held-out accuracy are saved."""
+    held = F.coalesce(F.col("field_code_id").endswith("0"), F.lit(False))
+    rows = entries(spark, data_dir)
+    model = materialize(learn_translations(rows.where(~held)), "word-translations")
+    accuracy = translation_accuracy(model, rows.where(~held), rows.where(held))
+    accuracy.write.json(work_path(spark, "translation-accuracy"))
+    return suggest_names(model, rows)
+
+
 def write_delimited_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dictionary as verbatim '~'-delimited text part files, each
     with the header line, and return the record lines read back."""
@@ -281,3 +305,20 @@ SELECT o.term, r.n_rows, o.n_occurrences
 FROM (SELECT term, count(*) AS n_occurrences FROM o GROUP BY term) o
 JOIN (SELECT term, count(*) AS n_rows FROM r GROUP BY term) r USING (term)
 """
+
+_COUNTRY_USES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS country, global_naming_field AS column_name, {c}_format_hdfs_parquet AS f "
+    f"FROM naming_entries WHERE {c}_mark_of_use = 'YES'"
+    for c in COUNTRIES
+)
+
+COUNTRY_TABLE_SCHEMAS_SQL = rf"""
+WITH g AS (
+  SELECT country, column_name, coalesce(list_sort(list(DISTINCT f) FILTER (f <> '')), []) AS formats
+  FROM ({_COUNTRY_USES_SQL}) WHERE regexp_full_match(column_name, '[a-z][a-z0-9]*(_[a-z0-9]+)+') GROUP BY ALL)
+SELECT *, CASE WHEN len(formats) = 1 THEN CASE formats[1]
+    WHEN 'STRING' THEN 'string' WHEN 'DATE' THEN 'date' WHEN 'INT32' THEN 'integer' WHEN 'INT64' THEN 'long'
+    WHEN 'TIMESTAMP_MILLIS' THEN 'timestamp' WHEN 'BINARY' THEN 'binary'
+    ELSE CASE WHEN regexp_full_match(formats[1], 'DECIMAL\(\d+,\d+\)') THEN lower(formats[1]) END END END AS data_type
+FROM g
+"""

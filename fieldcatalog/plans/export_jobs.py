@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fieldcatalog.functions.text import type_suffix
 from fieldcatalog.operators import repair as R
-from fieldcatalog.operators.catalog import CATALOG_COLUMNS, project_catalog
+from fieldcatalog.operators.catalog import CATALOG_COLUMNS, empty_mark_as_null, project_catalog
 from fieldcatalog.operators.search import search_top_k
 from fieldcatalog.session import work_path
 from fieldcatalog.sources.catalog_store import scan_catalog, write_partitioned
@@ -288,6 +288,37 @@ def ingest_and_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_top_k(scan_catalog(spark, path), ["fecha", "alta"], 100)
 
 
+def newest_records(records: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The record of each field code that was delivered last: its catalog
+    columns, file and exported_at.
+
+    Files without a time in the manifest are older than all others. Ties go to
+    the larger file name, line and record number. The winner is an aggregate
+    that every map task reduces first, so a code in every delivery is no
+    burden, and the order in which files are read doesn't matter.
+    """
+    times = manifest.groupBy("file").agg(F.max("exported_at").alias("exported_at"))
+    # Nulls are the smallest values in a comparison of structs.
+    newest = F.max_by(
+        F.struct(*CATALOG_COLUMNS[1:], "file", "exported_at"), F.struct("exported_at", "file", "line_no", "seq")
+    )
+    return (
+        empty_mark_as_null(catalog_from_records(records))
+        .join(times, "file", "left")
+        .groupBy("field_code_id")
+        .agg(newest.alias("newest"))
+        .select("field_code_id", "newest.*")
+    )
+
+
+def merge_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current dictionary from all export deliveries, the newest record of
+    each field winning; stretches that can't be repaired go to a quarantine folder."""
+    rep = R.repair(export_lines(spark, data_dir), width=len(schema_columns(spark, data_dir)))
+    _quarantine(spark, rep.rejects, "merge-rejects")
+    return newest_records(rep.records, read_table(spark, data_dir, "export_files"))
+
+
 INCREMENTAL_SINCE = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
 

@@ -28,6 +28,7 @@ from fieldcatalog.sources.tables import read_table
 # The application's standing search: fields about registration dates.
 FLAGSHIP_GROUPS = ["fecha", "alta"]
 FLAGSHIP_K = 100
+FULL_SEARCH_GROUPS = ["customer,account", "date"]
 
 
 def entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,6 +145,21 @@ def search_folded_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def search_full_dictionary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First 100 dictionary rows where any one of the columns mentions a date
+    and a customer or an account: the most restricted first, then by English name."""
+    name = F.col("logical_name_of_the_field_eng")
+    order = [
+        F.col("security_label").desc_nulls_last(),
+        F.length(name).asc_nulls_first(),
+        name.asc_nulls_first(),
+        F.col("field_code_id").asc_nulls_first(),
+    ]
+    shown = ["field_code_id", "logical_name_of_the_field_eng", "security_label"]
+    hits = keyword_search(entries(spark, data_dir), FULL_SEARCH_GROUPS)
+    return top_k(hits, FLAGSHIP_K, order=order, columns=shown).select("rank", *shown)
+
+
 def partition_row_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog rows per mark-of-use value, exposing partition skew."""
     return catalog_rows(entries(spark, data_dir)).groupBy("mexico_mark_of_use").agg(
@@ -250,3 +266,13 @@ WHERE (regexp_matches(lower(logical_name_of_the_field_spa), 'fecha')
    OR (regexp_matches(lower(field_description_spa), 'fecha')
        AND regexp_matches(lower(field_description_spa), 'alta'))
 """
+
+SEARCH_FULL_DICTIONARY_SQL = """
+SELECT row_number() OVER o AS rank, field_code_id, logical_name_of_the_field_eng, security_label
+FROM naming_entries e
+WHERE len(list_filter(json_extract_string(to_json(e), '$.*'),
+          lambda v: regexp_matches(v, '(?i)customer|account') AND regexp_matches(v, '(?i)date'))) > 0
+WINDOW o AS (ORDER BY security_label DESC NULLS LAST, length(logical_name_of_the_field_eng) NULLS FIRST,
+             logical_name_of_the_field_eng NULLS FIRST, field_code_id NULLS FIRST)
+ORDER BY rank LIMIT 100
+"""

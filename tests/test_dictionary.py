@@ -7,6 +7,7 @@ from fieldcatalog.sources.tables import read_table
 from tests.oracle import assert_matches_sql, rows_of
 
 CASES = [
+    (J.country_table_schemas_job, J.COUNTRY_TABLE_SCHEMAS_SQL),
     (J.dedup_entries_job, J.DEDUP_ENTRIES_SQL),
     (J.conflicting_entries_job, J.CONFLICTING_ENTRIES_SQL),
     (J.mark_of_use_summary_job, J.MARK_OF_USE_SUMMARY_SQL),

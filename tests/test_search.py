@@ -15,6 +15,7 @@ CASES = [
     (J.match_any_term_job, J.MATCH_ANY_TERM_SQL),
     (J.match_all_groups_job, J.MATCH_ALL_GROUPS_SQL),
     (J.match_any_column_job, J.MATCH_ANY_COLUMN_SQL),
+    (J.search_full_dictionary_job, J.SEARCH_FULL_DICTIONARY_SQL),
 ]
 
 

@@ -3,9 +3,8 @@
 Spark's CSV writer quotes values that hold the delimiter or a line break and
 drops rows that are a single empty value, so it cannot write text verbatim.
 Here every row is pre-joined into one line and written with the text writer.
-Each output bucket gets one header row; rows are hash-distributed over the
-buckets, sorted header-first inside each bucket and written with
-``partitionBy`` so that every bucket is its own file starting with its header.
+The header goes in front of the first line of each partition, which becomes
+one file, so no row is moved for it.
 """
 
 from __future__ import annotations
@@ -13,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BUCKET = "bucket"
-
 
 def join_fields(columns: list[str | Column], sep: str = "~") -> Column:
     """The fields joined with ``sep``, nulls written as empty fields (plain
@@ -25,32 +22,19 @@ def join_fields(columns: list[str | Column], sep: str = "~") -> Column:
     )
 
 
-def write_lines_with_header(
-    lines: DataFrame, header: str, path: str, n_files: int | None = None
-) -> None:
+def write_lines_with_header(lines: DataFrame, header: str, path: str) -> None:
     """Write the single string column of ``lines`` to a new folder of UTF-8
-    text files at ``path``; each file begins with ``header``. An existing
+    text files at ``path``; each file begins with ``header``. One more file
+    holds only the header, so that an empty table has one too. An existing
     ``path`` is an error, never overwritten."""
     spark = lines.sparkSession
-    n = n_files or max(1, lines.rdd.getNumPartitions())
-    value = lines.columns[0]
-    body = lines.select(
-        (F.spark_partition_id() % n).alias(BUCKET),
-        F.lit(1).alias("_kind"),
-        F.col(value).alias("value"),
-    )
-    heads = spark.range(n).select(
-        F.col("id").cast("int").alias(BUCKET), F.lit(0).alias("_kind"), F.lit(header).alias("value")
-    )
-    (
-        body.unionByName(heads)
-        .repartition(n, BUCKET)
-        .sortWithinPartitions(BUCKET, "_kind")
-        .drop("_kind")
-        .write.mode("errorifexists")
-        .partitionBy(BUCKET)
-        .text(path)
-    )
+    # The lower 33 bits of the id count the rows of a partition from zero.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    value = F.coalesce(F.col(lines.columns[0]), F.lit(""))
+    body = lines.select(F.when(first, F.concat_ws("\n", F.lit(header), value)).otherwise(value).alias("value"))
+    alone = spark.range(1, numPartitions=1).select(F.lit(header).alias("value"))
+    # One file for each partition, whatever limit the session sets.
+    body.union(alone).write.mode("errorifexists").option("maxRecordsPerFile", 0).text(path)
 
 
 def read_lines_without_header(spark: SparkSession, path: str, header: str) -> DataFrame:

@@ -91,3 +91,6 @@ def test_delimited_part_files_each_start_with_header(spark, tmp_path):
         assert open(f, encoding="utf-8").read().split("\n")[0] == "H1~H2"
     got = spark.read.text(out).where(F.col("value") != "H1~H2").count()
     assert got == len(rows)
+    none = str(tmp_path / "none")
+    write_lines_with_header(df.limit(0), "H1~H2", none)
+    assert [r.value for r in spark.read.text(none).collect()] == ["H1~H2"]

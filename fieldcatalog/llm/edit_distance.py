@@ -35,17 +35,25 @@ def closest_match(pattern: str, text: str) -> tuple[int, int]:
     return best, end
 
 
-def text_matrix(texts: list[str], pad: int, reverse: bool = False) -> np.ndarray:
-    """Code points of one text a row, filled up with ``pad``."""
+def symbols(texts: list) -> np.ndarray:
+    """All symbols of the texts in a row: code points of strings, or the numbers
+    of texts that are given as arrays."""
+    if texts and not isinstance(texts[0], str):
+        return np.concatenate(texts)
+    return np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
+def text_matrix(texts: list, pad: int, reverse: bool = False) -> np.ndarray:
+    """Symbols of one text a row, filled up with ``pad``."""
     size = np.array([len(t) for t in texts])
     out = np.full((len(texts), int(size.max(initial=0)) + 1), pad, np.uint32)
     row = np.repeat(np.arange(len(texts)), size)
     place = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
-    out[row, np.repeat(size, size) - 1 - place if reverse else place] = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
+    out[row, np.repeat(size, size) - 1 - place if reverse else place] = symbols(texts)
     return out
 
 
-def within(left: list[str], right: list[str], most: int) -> np.ndarray:
+def within(left: list, right: list, most: int) -> np.ndarray:
     """Whether each pair of texts has an edit distance of at most ``most``.
 
     Only the band of ``2 * most + 1`` diagonals that such a distance can use

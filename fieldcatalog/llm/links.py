@@ -32,33 +32,37 @@ def shared_keys(members: DataFrame) -> DataFrame:
     return members.join(sizes.where("_low < _high").select("key", "size"), "key")
 
 
-def candidate_pairs(shared: DataFrame) -> DataFrame:
-    """(a, b, centered): the pairs to compare; b is a center if ``centered``."""
-    small = shared.where(F.col("size") <= SMALL).select("key", "id", "label")
+def candidate_pairs(shared: DataFrame, most: int = SMALL) -> DataFrame:
+    """(a, b, centered): the pairs to compare; b is a center if ``centered``.
+    Groups of up to ``most`` rows are compared in full."""
+    small = shared.where(F.col("size") <= most).select("key", "id", "label")
     others = small.select("key", F.col("id").alias("b"), F.col("label").alias("_other"))
     pairs = small.join(others, "key").where("id < b and label != _other").select(F.col("id").alias("a"), "b", F.lit(False).alias("centered"))
-    large = shared.where(F.col("size") > SMALL)
+    large = shared.where(F.col("size") > most)
     company = large.groupBy("id").agg(F.sum("size").alias("company"))
     centers = large.join(company, "id").groupBy("key").agg(F.min(F.struct(-F.col("company"), "id"))["id"].alias("b"))
     centered = large.join(centers, "key").where("id != b").select(F.col("id").alias("a"), "b", F.lit(True).alias("centered"))
     return pairs.union(centered).groupBy("a", "b").agg(F.max("centered").alias("centered"))
 
 
-def close_classes(shared: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def close_classes(shared: DataFrame, compare: Callable[[DataFrame], DataFrame], later: int = SMALL) -> DataFrame:
     """(id, label): the classes that chains of close pairs connect, without
     rows that no pair has.
 
     ``shared`` comes from :func:`shared_keys`. ``compare`` takes (a, b,
     centered) and returns (a, b, close, keys), where ``keys`` tell how a
-    differs from its center.
+    differs from its center. After the first round, which connects most rows,
+    groups of up to ``later`` rows are compared in full: where comparing is cheap,
+    that saves many rounds among the few rows left.
     """
+    most = SMALL
     labels = shared.select("id", "label").limit(0)
     while not shared.isEmpty():
-        compared = materialize(compare(candidate_pairs(shared)), "compared")
+        compared = materialize(compare(candidate_pairs(shared, most)), "compared")
         known = labels.select(F.col("id").alias("a"), F.col("label").alias("b"))
         labels = component_labels(known.union(compared.where("close").select("a", "b")))
         again = _apart(compared.where("size(keys) > 0"), labels).select(F.explode("keys").alias("key"), F.col("a").alias("id"), "label").distinct()
-        shared = materialize(shared_keys(again), "shared")
+        shared, most = materialize(shared_keys(again), "shared"), later
     return labels
 
 

@@ -4,9 +4,9 @@ Pages of one site share their template. A page is paired with the one whose URL
 path is nearest on the same host and that isn't a copy of it, the text lines of
 both are aligned by their longest common subsequence, and lines they share are
 template and go. A page that has only copies beside it keeps its lines.
-What the markup says takes precedence: text inside an article is never taken
-for template, and menus, headers, footers, sidebars, notices, adverts, forms
-and comments go even if their words differ from page to page.
+Markup then judges what is left: text inside an article is never taken for
+template, and menus, headers, footers, sidebars, notices, adverts, forms and
+comments go even if their words differ from page to page.
 """
 
 from __future__ import annotations
@@ -52,26 +52,26 @@ PARTS = re.compile(
 )
 
 
-def page_lines(page: str | None) -> list[tuple[str, bool]]:
-    """(text, in an article) of every block that isn't marked as a part
-    around the main text. White space and line breaks in a block become one
-    space, character references are decoded, empty blocks are left out."""
-    lines: list[tuple[str, bool]] = []
-    text: list[str] = []
+def page_lines(page: str | None) -> list[tuple[str, bool, bool]]:
+    """(text, in an article, around) of every block; ``around`` holds for text
+    that is marked as a part around the main text, also within an article.
+    White space and line breaks in a block become one space, character
+    references are decoded, empty blocks are left out."""
+    lines: list[tuple[str, bool, bool]] = []
+    text: tuple[list[str], list[str]] = [], []  # main text, and parts around it
     stack: list[tuple[str, bool, bool]] = []  # element, around the text, in an article
     around = article = False
     at, page = 0, page or ""
 
     def close() -> None:
-        line = " ".join(html.unescape("".join(text)).split())
-        if line:
-            lines.append((line, article))
-        text.clear()
+        for part, outer in zip(text, (False, True)):
+            if line := " ".join(html.unescape("".join(part)).split()):
+                lines.append((line, article and not outer, outer))
+            part.clear()
 
     while True:
         tag = TAG.search(page, at)
-        if not around:
-            text.append(page[at : tag.start() if tag else len(page)])
+        text[around].append(page[at : tag.start() if tag else len(page)])
         if not tag:
             break
         at = tag.end()
@@ -81,7 +81,7 @@ def page_lines(page: str | None) -> list[tuple[str, bool]]:
         if name not in INLINE and name not in HIDDEN:
             close()
         elif name == "br":
-            text.append(" ")
+            text[around].append(" ")
         if tag[1]:
             for k in range(len(stack) - 1, -1, -1):
                 if stack[k][0] == name:
@@ -126,20 +126,25 @@ def shared_lines(own: list[int], other: list[int]) -> set[int]:
     return shared
 
 
-def _marks(lines: list[tuple[str, bool]]) -> list[int]:
-    """A number for each line outside an article: a hash, and in the lowest
-    bits the line's length."""
-    return [(xxhash.xxh3_64_intdigest(t) & ~LONGEST | min(len(t), LONGEST)) - 2**63 for t, inside in lines if not inside]
+def _marks(lines: list[tuple[str, bool, bool]]) -> list[int]:
+    """A number for each line outside an article and one for the whole article:
+    a hash, and in the lowest bits the length. Parts around the main text have
+    length 0, as they don't tell copies from other pages."""
+    number = lambda text, size, seed=0: (xxhash.xxh3_64_intdigest(text, seed) & ~LONGEST | min(size, LONGEST)) - 2**63
+    article = "\n".join(t for t, inside, _ in lines if inside)
+    marks = [number(t, 0 if around else len(t)) for t, inside, around in lines if not inside]
+    return marks + [number(article, len(article), 1)] if article else marks
 
 
 def main_text(page: str | None, neighbour: list[int] | None) -> str:
-    """Text of the article, or without one all lines but those shared with
-    the neighbouring page, given by its marks."""
+    """Text of the page without the lines shared with the neighbouring page,
+    given by its marks, and without parts marked as around the text. If there
+    is an article, it is the text, and whole."""
     lines = page_lines(page)
     shared = shared_lines(_marks(lines), neighbour or [])
-    outside = [t for t, inside in lines if not inside]
-    own = [t for k, t in enumerate(outside) if k not in shared]
-    return "\n".join([t for t, inside in lines if inside] or own)
+    outside = [(t, around) for t, inside, around in lines if not inside]
+    left = [t for k, (t, around) in enumerate(outside) if k not in shared and not around]
+    return "\n".join([t for t, inside, _ in lines if inside] or left)
 
 
 def _alike(a: Column, b: Column) -> Column:
@@ -148,8 +153,8 @@ def _alike(a: Column, b: Column) -> Column:
     return F.coalesce(chars(F.array_intersect(a, b)) >= COPY * chars(F.array_union(a, b)), F.lit(False))
 
 
-def neighbours(pages: DataFrame, marks: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(page_id, marks): for every wanted page the marks of the next page on
+def neighbours(pages: DataFrame, marks: DataFrame) -> DataFrame:
+    """(page_id, marks): for every page with marks those of the next page on
     its host, in the order of URL paths, that isn't a copy of it, or else of
     the last such page before. Pages whose host has no other are left out.
 
@@ -164,13 +169,18 @@ def neighbours(pages: DataFrame, marks: DataFrame, wanted: DataFrame) -> DataFra
     runs = exclusive_scan(exclusive_scan(starts, ["host"], "position", {"begun": ("start", "max")}), ["host"], "back", {"next": ("start", "min")})
     runs = materialize(runs.select("position", "next", (F.greatest("start", "begun") - 1).alias("previous")), "page-runs")
 
-    left, found = order.join(wanted, "page_id", "left_semi"), []
+    left, found = order.where("marks is not null"), []
     for way in ("next", "previous"):
         steps = runs.select("position", F.col(way).alias("at"))
         others = order.join(steps, "position").select("host", F.col("position").alias("at"), F.col("marks").alias("others"), F.col("at").alias("on"))
         trying = left.join(steps, "position")
-        while not (tried := materialize(trying.join(others, ["host", "at"]).withColumn("alike", _alike(F.col("marks"), F.col("others"))), "neighbours")).isEmpty():
-            found.append(tried.where("not alike").select("page_id", F.col("others").alias("marks")))
+        while True:
+            tried = trying.join(others, ["host", "at"]).withColumn("alike", _alike(F.col("marks"), F.col("others")))
+            # The next step needs a page's own marks, the result those of its neighbour.
+            tried = materialize(tried.select("position", "host", "page_id", "on", "alike", F.when(F.col("alike"), F.col("marks")).otherwise(F.col("others")).alias("marks")), "neighbours")
+            if tried.isEmpty():
+                break
+            found.append(tried.where("not alike").select("page_id", "marks"))
             trying = tried.where("alike").select("position", "host", "page_id", "marks", F.col("on").alias("at"))
         left = reduce(lambda pages, some: pages.join(some, "page_id", "left_anti"), found, left)
     return reduce(DataFrame.union, found, order.select("page_id", "marks").limit(0))
@@ -182,9 +192,8 @@ def page_texts(pages: DataFrame) -> DataFrame:
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lines = [page_lines(p) for p in batch.column(1).to_pylist()]
-            marks, plain = [_marks(x) for x in lines], [not any(inside for _, inside in x) for x in lines]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(marks, pa.list_(pa.int64())), pa.array(plain)], names=["page_id", "marks", "plain"])
+            marks = [_marks(page_lines(p)) for p in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(marks, pa.list_(pa.int64()))], names=["page_id", "marks"])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -192,16 +201,10 @@ def page_texts(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    marked = materialize(pages.select("page_id", "html").mapInArrow(mark, f"page_id {kind}, marks array<long>, plain boolean").where(F.size("marks") > 0), "page-marks")
-    # Only pages without an article need a neighbour.
-    wanted = marked.where("plain").select("page_id")
-    rows = pages.select("page_id", "url", "html")
-    if wanted.isEmpty():
-        rows = rows.withColumn("marks", F.lit(None).cast("array<long>"))
-    else:
-        beside = neighbours(pages, marked.select("page_id", "marks").dropDuplicates(["page_id"]), wanted)
-        beside = beside.select(F.col("page_id").alias("_page"), "marks")
-        rows = rows.join(beside, F.col("page_id") == F.col("_page"), "left").select("page_id", "url", "html", "marks")
+    marked = pages.select("page_id", "html").mapInArrow(mark, f"page_id {kind}, marks array<long>").where(F.size("marks") > 0)
+    # The marks of all pages are too many to send to every task.
+    beside = neighbours(pages, marked.dropDuplicates(["page_id"])).select(F.col("page_id").alias("_page"), "marks").hint("merge")
+    rows = pages.select("page_id", "url", "html").join(beside, F.col("page_id") == F.col("_page"), "left").select("page_id", "url", "html", "marks")
     return rows.mapInArrow(extract, f"page_id {kind}, url string, text string").withColumn("n_chars", F.length("text").cast("long"))
 
 

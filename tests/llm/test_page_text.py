@@ -2,7 +2,7 @@ import html
 import random
 import re
 
-from fieldcatalog.llm.page_text import main_text, page_texts, page_texts_job, shared_lines
+from fieldcatalog.llm.page_text import _marks, main_text, neighbours, page_lines, page_texts, page_texts_job, shared_lines
 from fieldcatalog.sources.tables import read_table
 
 
@@ -58,6 +58,17 @@ def test_copies_are_no_neighbours(spark):
     assert found == {**dict.fromkeys(range(4), text(1)), 4: f"{text(1)}\nHome 10:15", 5: f"{text(1)}\nHome 10:16", 6: f"{text(2)}\nHome", 7: f"{text(2)}\nHome", 8: alone, 9: alone}
 
 
+def test_pages_with_an_article_are_compared(spark):
+    # Made-up pages with an article, a menu that both have and a footer that differs.
+    page = lambda k: f"<nav>Home</nav><article><p>Text number {k}</p><p>The same end</p></article><footer>Page {k}</footer>"
+    pages = spark.createDataFrame([(k, f"http://a.org/{k}", page(k)) for k in (1, 2)], "page_id int, url string, html string")
+    marks = spark.createDataFrame([(k, _marks(page_lines(page(k)))) for k in (1, 2)], "page_id int, marks array<long>")
+    beside = {r.page_id: r.marks for r in neighbours(pages, marks).collect()}
+    assert beside == {1: _marks(page_lines(page(2))), 2: _marks(page_lines(page(1)))}
+    assert shared_lines(_marks(page_lines(page(1))), beside[1]) == {0}
+    assert {r.page_id: r.text for r in page_texts(pages).collect()} == {k: f"Text number {k}\nThe same end" for k in (1, 2)}
+
+
 def page_alone(k):
     """The page before the empty one at the end of its host has nothing to compare with."""
     return f"Our site\nText number {k}\nIt has {k} é\nHome\nAll rights"

@@ -7,15 +7,20 @@ memory bounded by the sketch size rather than by the data.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldcatalog.functions.text import fold_ascii, text_terms
+from fieldcatalog.session import materialize
 
 TOP_TERMS = 20
 # Items tracked by the frequent-items sketch; its count error is about
 # 3.5 / TRACKED of all occurrences, far under 1% of any top-20 count.
 TRACKED = 100_000
+#: Names of more different words have too many choices of words to leave out.
+LONG_NAME = 14
 
 
 def approx_distinct_terms(entries: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -67,47 +72,59 @@ def normalized_names(entries: DataFrame) -> DataFrame:
     )
 
 
+def _kept_words(sets: DataFrame, threshold: float) -> DataFrame:
+    """(set, size, kept): each word set, and what is left of it without a few
+    of its words, as long as that is at least ``threshold`` of the set."""
+    level = sets.select("set", "size", F.col("set").alias("kept"), F.lit(0).alias("at"))
+    levels, left_out = [level], 1
+    while (LONG_NAME - left_out) / LONG_NAME >= threshold:
+        # Words go in order, so that no choice comes up twice.
+        places = level.where((F.col("size") - left_out) / F.col("size") >= threshold).where(F.col("at") < F.size("kept"))
+        places = places.select("set", "size", "kept", F.explode(F.sequence("at", F.size("kept") - 1)).alias("at"))
+        kept = F.concat(F.slice("kept", F.lit(1), F.col("at")), F.slice("kept", F.col("at") + 2, F.size("kept")))
+        level = places.select("set", "size", kept.alias("kept"), "at")
+        levels.append(level)
+        left_out += 1
+    return reduce(DataFrame.union, levels).select("set", "size", "kept")
+
+
+def _similar_short_sets(sets: DataFrame, threshold: float) -> DataFrame:
+    """(a, b) with a < b: similar word sets of up to ``LONG_NAME`` words.
+
+    What two similar sets share is left of both without a few words. How many
+    words one set lacks limits how many the other may lack, so only sets that
+    are similar meet, however common their words are."""
+    kept = _kept_words(sets.where(F.col("size") <= LONG_NAME), threshold).withColumn("lacks", F.col("size") - F.size("kept"))
+    allowed = F.filter(F.sequence(F.lit(0), F.lit(LONG_NAME)), lambda n: F.size("kept") / (F.col("size") + n) >= threshold)
+    a = kept.select(F.col("set").alias("a"), "kept", F.explode(allowed).alias("lacks"))
+    return a.join(kept.select(F.col("set").alias("b"), "kept", "lacks"), ["kept", "lacks"]).where("a < b").select("a", "b").distinct()
+
+
+def _similar_long_sets(sets: DataFrame, threshold: float) -> DataFrame:
+    """(a, b) with a < b: candidates of which one has more than ``LONG_NAME`` words.
+
+    With words ordered rarest first, similar sets share one of the first
+    ``size - ceil(threshold * size) + 1`` words of each."""
+    words = sets.where(F.col("size") > threshold * LONG_NAME).select("set", "size", F.explode("set").alias("word"))
+    freq = words.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    ordered = words.join(freq, "word").groupBy("set", "size").agg(F.array_sort(F.collect_list(F.struct("df", "word"))).alias("ordered"))
+    prefix = F.slice("ordered", 1, (F.col("size") - F.ceil(F.lit(threshold) * F.col("size")) + 1).cast("int"))
+    first = ordered.select("set", "size", F.explode(prefix["word"]).alias("word"))
+    other = first.select(F.col("set").alias("b"), F.col("size").alias("_size"), "word")
+    pairs = first.withColumnRenamed("set", "a").join(other, "word").where("a < b").where(F.greatest("size", "_size") > LONG_NAME)
+    return pairs.where(F.least("size", "_size") >= threshold * F.greatest("size", "_size")).select("a", "b").distinct()
+
+
 def near_duplicate_names(entries: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Pairs of distinct normalized names with word-set Jaccard similarity
-    at least ``threshold``, found exactly by prefix filtering.
-
-    Words are ordered rarest first. Two sets with Jaccard >= t must share
-    one of the first ``|s| - ceil(t * |s|) + 1`` words of each, so only
-    names sharing such a prefix word become candidates, and a size band
-    (``t * |b| <= |a| <= |b| / t``) prunes them further before the exact
-    similarity is computed.
-    """
-    names = normalized_names(entries).withColumn("size", F.size("set"))
-    freq = names.select(F.explode("set").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    ranked = (
-        names.select("name", "size", F.explode("set").alias("word"))
-        .join(freq, "word")
-        .groupBy("name", "size")
-        .agg(F.array_sort(F.collect_list(F.struct("df", "word"))).alias("ordered"))
-    )
-    prefix_len = F.col("size") - F.ceil(F.lit(threshold) * F.col("size")) + 1
-    prefixes = ranked.select(
-        "name", "size", F.explode(F.slice("ordered", 1, prefix_len.cast("int"))).alias("p")
-    ).select("name", "size", F.col("p.word").alias("word"))
-    a, b = prefixes.alias("a"), prefixes.alias("b")
-    candidates = (
-        a.join(
-            b,
-            (F.col("a.word") == F.col("b.word"))
-            & (F.col("a.name") < F.col("b.name"))
-            & (F.col("a.size") >= F.lit(threshold) * F.col("b.size"))
-            & (F.col("b.size") >= F.lit(threshold) * F.col("a.size")),
-        )
-        .select(F.col("a.name").alias("name_a"), F.col("b.name").alias("name_b"))
-        .distinct()
-    )
-    sets = names.select("name", "set")
-    scored = (
-        candidates.join(sets.select(F.col("name").alias("name_a"), F.col("set").alias("sa")), "name_a")
-        .join(sets.select(F.col("name").alias("name_b"), F.col("set").alias("sb")), "name_b")
-        .select(
-            "name_a", "name_b",
-            (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))).alias("jaccard"),
-        )
-    )
-    return scored.where(F.col("jaccard") >= threshold).select("name_a", "name_b", "jaccard")
+    at least ``threshold``, all of them. Different word sets are compared once,
+    however many names have them."""
+    names = materialize(normalized_names(entries), "normalized-names")
+    sets = names.select("set", F.size("set").alias("size")).distinct()
+    pairs = _similar_short_sets(sets, threshold).union(_similar_long_sets(sets, threshold))
+    jaccard = F.size(F.array_intersect("a", "b")) / F.size(F.array_union("a", "b"))
+    pairs = pairs.select("a", "b", jaccard.alias("jaccard")).where(F.col("jaccard") >= threshold)
+    left, right = names.select(F.col("set").alias("a"), F.col("name").alias("_a")), names.select(F.col("set").alias("b"), F.col("name").alias("_b"))
+    apart = pairs.join(left, "a").join(right, "b").select("_a", "_b", "jaccard")
+    same = left.join(right, F.col("a") == F.col("b")).where("_a < _b").select("_a", "_b", F.lit(1.0).alias("jaccard"))
+    return apart.union(same).select(F.least("_a", "_b").alias("name_a"), F.greatest("_a", "_b").alias("name_b"), "jaccard")

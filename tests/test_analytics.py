@@ -1,12 +1,14 @@
 """Graph, sketch, similarity and model jobs checked against brute force."""
 
 import itertools
+import random
 import re
 import unicodedata
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fieldcatalog.operators import graph as G
 from fieldcatalog.operators import text_analytics as T
@@ -98,6 +100,22 @@ def test_near_duplicates_are_exact(entries):
     assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
 
 
+def test_names_with_common_words_are_not_paired(spark):
+    # Made-up names: short and long ones that differ in a few words, and many with the same common words.
+    rng = random.Random(3)
+    names = {" ".join(rng.sample([f"w{i}" for i in range(n + 2)], n)) for n in (1, 2, 4, 5, 6, 9, 10, 13, 14, 15, 16, 20) for _ in range(12)}
+    names |= {f"common {a} {b}" for a in "abcdefghijkl" for b in "mnopqrstuvwx"}
+    sets = {n: frozenset(n.split()) for n in names}
+    want = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in itertools.combinations(sorted(names), 2)}
+    want = {pair: j for pair, j in want.items() if j >= 0.8}
+    rows = spark.createDataFrame([(n,) for n in names], "logical_name_of_the_field_spa string")
+    found = T.near_duplicate_names(rows).collect()
+    assert {(r.name_a, r.name_b): r.jaccard for r in found} == want and len(found) == len(want)
+    different = T.normalized_names(rows).select("set", F.size("set").alias("size")).distinct()
+    met = T._similar_short_sets(different, 0.8).collect()
+    assert met and all(len({*r.a} & {*r.b}) >= 0.8 * len({*r.a} | {*r.b}) for r in met)
+
+
 def _terms(text):
     import regex
 

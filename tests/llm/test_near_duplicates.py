@@ -5,7 +5,8 @@ from itertools import combinations
 
 import numpy as np
 
-from fieldcatalog.llm.near_duplicates import near_duplicates, near_duplicates_job, text_keys
+from fieldcatalog.llm.links import shared_keys
+from fieldcatalog.llm.near_duplicates import near_duplicate_classes, near_duplicates, near_duplicates_job, text_keys
 from fieldcatalog.llm.shingles import REGISTERS, shingles, signatures
 from fieldcatalog.sources.tables import read_table
 
@@ -61,6 +62,21 @@ def test_large_group_of_variants(spark):
     assert agreement(found, brute_classes(rows)) > 0.97
 
 
+def test_every_link_of_a_large_group(spark):
+    # Made-up texts with one key: pairs that share three edits of a common text and have two more each.
+    rng = random.Random(2)
+    base = [f"w{i}" for i in range(200)]
+    rows = []
+    for i in range(0, 240, 2):
+        places = rng.sample(range(0, 200, 6), 7)
+        for j, own in ((i, places[:5]), (i + 1, places[:3] + places[5:])):
+            rows.append((j, " ".join(f"e{i if k in places[:3] else j}x{k}" if k in own else w for k, w in enumerate(base))))
+    texts = spark.createDataFrame(rows, "id long, text string")
+    shared = shared_keys(texts.selectExpr("1L as key", "id"))
+    found = {r.id: r.label for r in near_duplicate_classes(shared, texts).collect()}
+    assert found == brute_classes(rows) == {i: i - i % 2 for i in range(240)}
+
+
 def test_registers_agree_as_often_as_weighted_shingles():
     texts = [[f"{w}{i}" for w in side] for side in ("abcdefghijklmno", "abcdefghijklxyz") for i in range(200)]
     registers = signatures(*shingles(texts), 400).reshape(2, 200, REGISTERS)

@@ -99,3 +99,19 @@ def test_prefix_scan_windows_are_bounded_blocks(spark):
     assert len(windows) == 4
     assert all("_blk" in line for line in windows)
     assert "EvalPython" not in plan
+
+
+def test_only_broken_fields_are_grouped(spark):
+    # Made-up export lines: fields broken once, twice and at a delimiter, a blank line, and an open end.
+    lines = ["A~B~C", "1~on", "", "e~te", f"xt~{E}", f"2~b~c~{E}", "3~", f"d~{E}", "4~e"]
+    df = spark.createDataFrame([("f.csv", 3 * k, v) for k, v in enumerate(lines)], "file string, line_no long, value string")
+    fields = R.stretch_fields(R.repair(df, width=4))
+    got = {}
+    for r in fields.orderBy("line_no", "field_index").collect():
+        got.setdefault(r.line_no, []).append((r.field_index, r.value))
+    want = {3: ["1", "one", "text", E], 15: ["2", "b", "c", E], 18: ["3", "d", E], 24: ["4", "e"]}
+    assert got == {k: list(enumerate(v, 1)) for k, v in want.items()}
+    # Whole fields reach the result without being grouped.
+    plan = fields._jdf.queryExecution().optimizedPlan().toString()
+    whole = plan.split("\n:- ")[1].split("\n+- ")[0]
+    assert "Generate posexplode" in whole and "collect_list" not in whole

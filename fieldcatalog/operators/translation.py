@@ -8,7 +8,8 @@ its names by the current belief, and the shares make the next belief. Words like
 several words that stand for one together each keep a part of it.
 
 Names repeat a lot, so the rounds run over the distinct pairs of names with
-their counts. Beliefs are a table of word pairs, never held on the driver.
+their counts. Beliefs are a table of word pairs, never held on the driver: they
+grow with the vocabulary, so joins with them are merged and not broadcast.
 """
 
 from __future__ import annotations
@@ -42,11 +43,11 @@ def learn_translations(entries: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     seen = words.groupBy("source").agg(F.sum("n").alias("seen"))
     belief = pairs.groupBy("source", "target").agg(F.sum("n").cast("double").alias("shared"))
     for _ in range(rounds):
-        total = belief.groupBy("source").agg(F.sum("shared").alias("total"))
-        chance = belief.join(total, "source").select("source", "target", (F.col("shared") / F.col("total")).alias("chance"))
+        total = F.sum("shared").over(Window.partitionBy("source"))
+        chance = belief.select("source", "target", (F.col("shared") / total).alias("chance"))
         rivals = Window.partitionBy("name", "target")
         share = F.col("n") * F.col("chance") / F.sum("chance").over(rivals)
-        shares = pairs.join(chance, ["source", "target"]).select("source", "target", share.alias("share"))
+        shares = pairs.join(chance.hint("merge"), ["source", "target"]).select("source", "target", share.alias("share"))
         belief = materialize(shares.groupBy("source", "target").agg(F.sum("share").alias("shared")), "word-beliefs")
     last = F.element_at("english", -1) == F.col("target")
     ends = (
@@ -54,7 +55,7 @@ def learn_translations(entries: DataFrame, rounds: int = ROUNDS) -> DataFrame:
         .groupBy("target")
         .agg((F.sum(F.when(last, F.col("n")).otherwise(0)) / F.sum("n")).alias("ends"))
     )
-    return belief.join(seen, "source").join(ends, "target").select("source", "target", (F.col("shared") / F.col("seen")).alias("expected"), "ends")
+    return belief.join(seen.hint("merge"), "source").join(ends.hint("merge"), "target").select("source", "target", (F.col("shared") / F.col("seen")).alias("expected"), "ends")
 
 
 def translate(model: DataFrame, names: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def translate(model: DataFrame, names: DataFrame) -> DataFrame:
     words = names.select("name").distinct().select("name", F.posexplode(text_terms("name")).alias("place", "source"))
     words = words.groupBy("name", "source").agg(F.min("place").alias("place"))
     likely = (
-        words.join(model, "source")
+        words.join(model.hint("merge"), "source")
         .groupBy("name", "target")
         .agg(F.sum("expected").alias("expected"), F.max_by("place", "expected").alias("place"), F.max("ends").alias("ends"))
         .where(F.col("expected") >= LIKELY)
@@ -79,7 +80,7 @@ def suggest_names(model: DataFrame, entries: DataFrame) -> DataFrame:
     lacking = entries.where(present(SPANISH) & ~present(ENGLISH)).select("field_code_id", SPANISH)
     found = translate(model, lacking.select(F.col(SPANISH).alias("name")))
     suggested = F.coalesce(F.initcap(F.array_join("words", " ")), F.lit("")).alias("suggested_name")
-    return lacking.join(found, lacking[SPANISH] == found["name"], "left").select("field_code_id", SPANISH, suggested)
+    return lacking.join(found.hint("merge"), lacking[SPANISH] == found["name"], "left").select("field_code_id", SPANISH, suggested)
 
 
 def translation_accuracy(model: DataFrame, train: DataFrame, held: DataFrame, least: int = 10) -> DataFrame:
@@ -90,8 +91,8 @@ def translation_accuracy(model: DataFrame, train: DataFrame, held: DataFrame, le
     learned = learned.groupBy("source").agg(F.sum("n").alias("seen")).where(F.col("seen") >= least)
     tests = held.where(present(SPANISH) & present(ENGLISH)).select(F.col(SPANISH).alias("name"), F.col(ENGLISH).alias("wanted"))
     words = tests.select("name").distinct().select("name", F.explode(text_terms("name")).alias("source"))
-    rare = words.join(learned, "source", "left_anti").select("name").distinct()
+    rare = words.join(learned.hint("merge"), "source", "left_anti").select("name").distinct()
     got = F.coalesce(F.sort_array("words"), F.array().cast("array<string>"))
     right = got == F.sort_array(F.array_distinct(text_terms("wanted")))
-    judged = tests.join(rare, "name", "left_anti").join(translate(model, tests), "name", "left")
+    judged = tests.join(rare.hint("merge"), "name", "left_anti").join(translate(model, tests).hint("merge"), "name", "left")
     return judged.select(right.alias("right")).agg(F.count("right").alias("n_names"), F.avg(F.col("right").cast("double")).alias("accuracy"))

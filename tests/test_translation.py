@@ -1,6 +1,8 @@
 from fieldcatalog.functions.text import text_terms
+from fieldcatalog.operators import translation
 from fieldcatalog.operators.translation import ENGLISH, SPANISH, learn_translations, suggest_names, translation_accuracy
 from fieldcatalog.plans.dictionary_jobs import suggest_english_names_job
+from fieldcatalog.session import materialize
 from fieldcatalog.sources.tables import read_table
 from pyspark.sql import functions as F
 
@@ -38,6 +40,17 @@ def test_learned_names(spark):
     assert suggest_names(learn_translations(entries.limit(0)), entries.limit(0)).count() == 0
 
 
+def test_beliefs_are_not_broadcast(spark, monkeypatch):
+    # Names made up for the test.
+    entries = spark.createDataFrame([("1", "FECHA DE PAGO", "Payment Date"), ("2", "FECHA", None)], COLUMNS)
+    stored = []
+    monkeypatch.setattr(translation, "materialize", lambda df, purpose: stored.append(df) or materialize(df, purpose))
+    model = learn_translations(entries, rounds=2)
+    tables = [*stored, model, suggest_names(model, entries), translation_accuracy(model, entries, entries)]
+    assert len(tables) > 5
+    assert not any("Broadcast" in df._jdf.queryExecution().executedPlan().toString() for df in tables)
+
+
 def test_held_out_names(spark, sf_medium):
     entries = read_table(spark, sf_medium, "naming_entries")
     held = F.col("field_code_id").endswith("0")
